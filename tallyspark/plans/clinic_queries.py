@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators.clinic import lookups, metrics, star
+from tallyspark.operators.clinic import lookups, metrics, network, signals, star
 from tallyspark.sources.clinic import read_clinic
 
 
@@ -135,3 +135,78 @@ def kpi_report(spark: SparkSession, location: str) -> DataFrame:
 def recent_bookings(spark: SparkSession, location: str) -> DataFrame:
     """See :func:`tallyspark.operators.clinic.metrics.recent_bookings`."""
     return metrics.recent_bookings(read_clinic(spark, location))
+
+
+def network_cities(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.network.network_cities` (tracked cities by default)."""
+    return network.network_cities(read_clinic(spark, location), network.tracked_cities(spark))
+
+
+def network_clinics(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.network.network_clinics`."""
+    return network.network_clinics(read_clinic(spark, location), network.tracked_cities(spark))
+
+
+def network_doctors(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.network.network_doctors`."""
+    return network.network_doctors(read_clinic(spark, location), network.tracked_cities(spark))
+
+
+def network_highlights(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.network.network_highlights`."""
+    return network.network_highlights(read_clinic(spark, location), network.tracked_cities(spark))
+
+
+def top_performers(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.network.top_performers`."""
+    return network.top_performers(read_clinic(spark, location))
+
+
+def city_detail(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.network.city_detail` (every city)."""
+    return network.city_detail(read_clinic(spark, location))
+
+
+def overview_warnings(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.overview_warnings`."""
+    return signals.overview_warnings(read_clinic(spark, location))
+
+
+def overview_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.overview_recommendations`."""
+    return signals.overview_recommendations(read_clinic(spark, location))
+
+
+def utilization_warnings(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.utilization_warnings`."""
+    return signals.utilization_warnings(read_clinic(spark, location))
+
+
+def utilization_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.utilization_recommendations`."""
+    return signals.utilization_recommendations(read_clinic(spark, location))
+
+
+def no_show_warnings(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.no_show_warnings`."""
+    return signals.no_show_warnings(read_clinic(spark, location))
+
+
+def no_show_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.no_show_recommendations`."""
+    return signals.no_show_recommendations(read_clinic(spark, location))
+
+
+def doctor_warnings(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.doctor_warnings`."""
+    return signals.doctor_warnings(read_clinic(spark, location))
+
+
+def doctor_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.doctor_recommendations`."""
+    return signals.doctor_recommendations(read_clinic(spark, location))
+
+
+def dashboard_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.signals.dashboard_alerts`."""
+    return signals.dashboard_alerts(read_clinic(spark, location))
