@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.joins import join_null_safe
 from tallyspark.session import checkpoint_dir
 
 _POS_BITS = 33
@@ -66,7 +67,7 @@ def number_rows(
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     return (
-        staged.join(blocks, on=keys, how="inner")
+        join_null_safe(staged, blocks, keys)
         .withColumn(name, (F.col("_pos") - F.col("_first") + F.col("_before") + 1))
         .drop("_pos", "_part", "_first", "_rows", "_before")
     )
@@ -89,3 +90,44 @@ def assign_ids(
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
     numbered = number_rows(new_rows, order, name="_seq")
     return numbered.withColumn(target, (base + F.col("_seq")).cast("long")).drop("_seq")
+
+
+def running_max(
+    df: DataFrame,
+    value: str,
+    order: Sequence[Column | str],
+    group: Sequence[str] = (),
+    name: str = "running_max",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = max of ``value`` over the rows up to and including this one.
+
+    Same result as ``max(value)`` over a window partitioned by ``group`` and
+    ordered by ``order`` (unbounded preceding to current row), computed
+    without sending a whole group to one task: the range-partitioned blocks
+    of a group each take a local running maximum, and the maximum of the
+    earlier blocks (a window over at most #partitions rows per group) is
+    folded in.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    group = list(group)
+    sort = [F.col(g) for g in group] + _sort_exprs(order)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = (
+        df.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright(F.col("_pos"), _POS_BITS))
+    )
+    keys = group + ["_part"]
+    local = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = staged.groupBy(*keys).agg(F.max(value).alias("_block"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.max("_block").over(earlier)).drop("_block")
+    return (
+        join_null_safe(staged.withColumn("_local", F.max(value).over(local)), blocks, keys)
+        .withColumn(name, F.greatest(F.col("_before"), F.col("_local")))
+        .drop("_pos", "_part", "_before", "_local")
+    )

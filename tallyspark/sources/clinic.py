@@ -15,6 +15,15 @@ DIMENSIONS = ("cities", "clinics", "departments", "doctors", "patients")
 TIME_COLUMNS = ("appointment_booked_at", "appointment_scheduled_at")
 
 
+def appointment_parse_error() -> Column:
+    """Reason a raw appointments row cannot be typed, or NULL when it can."""
+    return (
+        F.when(parse_date_text("appointment_date").isNull(), F.lit("unparsable appointment_date"))
+        .when(parse_local_time_text("appointment_booked_at").isNull(), F.lit("unparsable appointment_booked_at"))
+        .when(parse_local_time_text("appointment_scheduled_at").isNull(), F.lit("unparsable appointment_scheduled_at"))
+    )
+
+
 def parse_appointments(raw: DataFrame) -> DataFrame:
     """Typed appointments plus ``parse_error`` (NULL when every date and time parsed).
 
@@ -25,11 +34,7 @@ def parse_appointments(raw: DataFrame) -> DataFrame:
     booked = parse_local_time_text("appointment_booked_at")
     scheduled = parse_local_time_text("appointment_scheduled_at")
     day = parse_date_text("appointment_date")
-    error = (
-        F.when(day.isNull(), F.lit("unparsable appointment_date"))
-        .when(booked.isNull(), F.lit("unparsable appointment_booked_at"))
-        .when(scheduled.isNull(), F.lit("unparsable appointment_scheduled_at"))
-    )
+    error = appointment_parse_error()
     cols = []
     for field in schemas.APPOINTMENTS.fields:
         if field.name == "appointment_booked_at":
