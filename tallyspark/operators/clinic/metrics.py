@@ -182,12 +182,13 @@ def no_show_by_hour(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     return no_show_by_hour_of(star(clinic, s))
 
 
+def status_mix_of(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("appointment_status").agg(F.count(F.lit(1)).alias("size")).orderBy("appointment_status")
+
+
 def status_mix(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     """Row count per appointment status text."""
-    return (
-        star(clinic, s).groupBy("appointment_status").agg(F.count(F.lit(1)).alias("size"))
-        .orderBy("appointment_status")
-    )
+    return status_mix_of(star(clinic, s))
 
 
 DOCTOR_KEYS = ["doctor_name", "department_name", "city_name", "seniority_level"]
@@ -269,22 +270,29 @@ def doctor_weekly(clinic: Clinic, s: Slice = WHOLE, doctor: str | None = None) -
     )
 
 
-def weekday_metrics(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
-    """Appointments and no-show rate per weekday, Monday first."""
+def weekday_metrics_of(rows: DataFrame) -> DataFrame:
     return (
-        grouped(star(clinic, s), ["day_of_week"])
+        grouped(rows, ["day_of_week"])
         .select("day_of_week", day_order().alias("day_order"), "appointments", no_show_rate().alias("no_show_rate"))
         .orderBy("day_order")
     )
 
 
+def weekday_metrics(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
+    """Appointments and no-show rate per weekday, Monday first."""
+    return weekday_metrics_of(star(clinic, s))
+
+
 def _today(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 
 def patient_summary(clinic: Clinic, s: Slice = WHOLE, today: dt.date | str = "2026-01-01") -> DataFrame:
     """Per patient of the slice: visits by type, no-shows, last visit, age and risk flags."""
-    rows = star(clinic, s)
+    return patient_summary_of(star(clinic, s), clinic.patients, today)
+
+
+def patient_summary_of(rows: DataFrame, patients: DataFrame, today: dt.date | str = "2026-01-01") -> DataFrame:
     per_patient = rows.groupBy("patient_id").agg(
         F.max("appointment_date").alias("last_appointment"),
         F.sum(F.when(F.col("patient_type") == "New", 1).otherwise(0)).cast("long").alias("new_visits"),
@@ -292,7 +300,7 @@ def patient_summary(clinic: Clinic, s: Slice = WHOLE, today: dt.date | str = "20
         F.sum(F.when(_is(NO_SHOW), 1).otherwise(0)).cast("long").alias("no_show_count"),
         F.count(F.lit(1)).alias("total_appointments"),
     )
-    people = clinic.patients.select("patient_id", "patient_name", "date_of_birth", "birth_text")
+    people = patients.select("patient_id", "patient_name", "date_of_birth", "birth_text")
     age = F.coalesce(
         F.floor(F.datediff(_today(today), F.col("date_of_birth")) / F.lit(365.25)).cast("int"), F.lit(0)
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators.clinic import lookups, metrics, network, signals, star
+from tallyspark.operators.clinic import approx, lookups, metrics, network, signals, star
 from tallyspark.sources.clinic import read_clinic
 
 
@@ -210,3 +210,13 @@ def doctor_recommendations(spark: SparkSession, location: str) -> DataFrame:
 def dashboard_alerts(spark: SparkSession, location: str) -> DataFrame:
     """See :func:`tallyspark.operators.clinic.signals.dashboard_alerts`."""
     return signals.dashboard_alerts(read_clinic(spark, location))
+
+
+def approx_wait_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.approx.approx_wait_quantiles`."""
+    return approx.approx_wait_quantiles(read_clinic(spark, location))
+
+
+def approx_distinct_patients(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.approx.approx_distinct_patients`."""
+    return approx.approx_distinct_patients(read_clinic(spark, location))

@@ -72,6 +72,14 @@ class TableStore:
         paths = [os.path.join(self._table(name), "data", f"g={generation}", f"b={b}") for b in batches]
         return spark.read.schema(schema).parquet(*paths)
 
+    def read_stored(self, spark: SparkSession, name: str) -> DataFrame:
+        """Current rows of ``name`` under the schema stored in its files."""
+        generation, batches = self._live(spark, name)
+        if generation is None:
+            raise ValueError(f"table {name} has no committed rows")
+        paths = [os.path.join(self._table(name), "data", f"g={generation}", f"b={b}") for b in batches]
+        return spark.read.parquet(*paths)
+
     def _commit(self, spark: SparkSession, name: str, generation: int, batch: str, df: DataFrame) -> int:
         data = os.path.join(self._table(name), "data", f"g={generation}", f"b={batch}")
         df.write.mode("overwrite").parquet(data)
