@@ -28,6 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# Commit state this process has read or written, per (root, table). Only a
+# table's writer changes its commits, so the cached state stays current for
+# jobs that write their own tables; a new process re-reads the records.
+_known: dict[tuple[str, str], tuple[int | None, list[str]]] = {}
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("g", T.LongType()),
@@ -54,6 +59,12 @@ class TableStore:
 
     def _live(self, spark: SparkSession, name: str) -> tuple[int | None, list[str]]:
         """Newest committed generation and its committed batch ids (a tiny driver-side list)."""
+        key = (self.root, name)
+        if key not in _known:
+            _known[key] = self._read_live(spark, name)
+        return _known[key]
+
+    def _read_live(self, spark: SparkSession, name: str) -> tuple[int | None, list[str]]:
         records = self.commits(spark, name)
         newest = records.agg(F.max("g")).scalar()
         rows = records.filter(F.col("g") == newest).select("g", "b").collect()
@@ -88,6 +99,8 @@ class TableStore:
         record.coalesce(1).write.mode("overwrite").json(
             os.path.join(self._table(name), "commits", f"g={generation}", f"b={batch}")
         )
+        current, batches = _known.get((self.root, name), (None, []))
+        _known[(self.root, name)] = (generation, sorted(batches + [batch]) if current == generation else [batch])
         return rows
 
     def overwrite(self, spark: SparkSession, name: str, df: DataFrame) -> int:
