@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,23 @@ from tallyspark.sources.store import TableStore
 from tallyspark.sources.tables import read_table
 
 
+# Report tables a job writes at the same time. Each report is a small Spark
+# job; submitting several from driver threads keeps the executors busy
+# instead of waiting on one job's scheduling round-trips at a time.
+PARALLEL_WRITES = 4
+
+
 def _summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count long")
 
 
+def write_all(spark: SparkSession, store: TableStore, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Overwrite every table of ``tables`` (a few at a time); returns rows written per table."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(store.overwrite, spark, name, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 # --- clinic dashboard -----------------------------------------------------------
 
 
@@ -73,7 +87,7 @@ def clinic_dashboard_refresh(
         "no_show_warnings": signals.no_show_warnings_of(kpi, cohorts, hours),
         "dashboard_alerts": signals.dashboard_alerts_of(kpi, cities, cohorts),
     }
-    return _summary(spark, {name: store.overwrite(spark, name, df) for name, df in tables.items()})
+    return _summary(spark, write_all(spark, store, tables))
 
 
 # --- shop nightly ------------------------------------------------------------------
@@ -90,9 +104,7 @@ def shop_nightly_reports(spark: SparkSession, location: str, store: TableStore)
     """Load and validate the shop tables, then write every sales, customer, session and audit report."""
     raw = {name: read_table(spark, location, name) for name in schemas.RAW_SCHEMAS if name in loading.SHOP_TABLES}
     store.overwrite(spark, "shop_violations", loading.validate_shop_tables(raw))
-    loaded = loading.load_shop_tables(spark, location)
-    for name, df in loaded.items():
-        store.overwrite(spark, name, df)
+    write_all(spark, store, loading.load_shop_tables(spark, location))
     shop = Shop(
         customers=store.read(spark, "customers", schemas.CUSTOMERS),
         products=store.read(spark, "products", schemas.PRODUCTS),
@@ -100,8 +112,7 @@ def shop_nightly_reports(spark: SparkSession, location: str, store: TableStore)
         order_items=store.read(spark, "order_items", schemas.ORDER_ITEMS),
         sessions=store.read(spark, "user_sessions", schemas.USER_SESSIONS),
     )
-    counts = {name: store.overwrite(spark, name, getattr(reports, name)(shop)) for name in SHOP_REPORTS}
-    return _summary(spark, counts)
+    return _summary(spark, write_all(spark, store, {name: getattr(reports, name)(shop) for name in SHOP_REPORTS}))
 
 
 # --- no-show model -----------------------------------------------------------------------
