@@ -411,11 +411,14 @@ def customer_conversion(shop: Shop, fan_out: bool = True) -> DataFrame:
 def approx_city_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct ordering customers per city (HyperLogLog++ sketches).
 
-    Sketches are merged map-side, so the shuffle carries one small sketch
-    per city and task rather than every (city, customer) pair.
+    Orders are first reduced to their distinct customers (partial on the map
+    side, so a customer with many orders sends one row per task), and that
+    shuffle's partitioning on customer_id serves the join with customers.
+    Sketches are then merged map-side, so the last shuffle carries one small
+    sketch per city and task.
     """
     return (
-        shop.orders.select("customer_id")
+        shop.orders.select("customer_id").distinct()
         .join(shop.customers.select("customer_id", "city"), "customer_id")
         .groupBy("city")
         .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
