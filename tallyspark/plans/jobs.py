@@ -182,7 +182,10 @@ def process_intake_job(
     outcome = store.read_stored(spark, staged_name)
     new_patients = store.read_stored(spark, f"intake_new_patients_{batch}")
     ok = F.col("accepted")
-    store.append(spark, "patients", new_patients, batch)
+    # Patients keep birth dates as 'yyyy-MM-dd' text, like the patients extract.
+    store.append(spark, "patients", new_patients.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_PATIENTS.fields]
+    ), batch)
     store.append(spark, "doctors", outcome.filter(ok & (F.col("form") == "doctor")).select(
         F.col("new_doctor_id").alias("doctor_id"), F.col("new_doctor_clinic_id").alias("clinic_id"),
         F.col("new_doctor_department_id").alias("department_id"), F.col("new_doctor_name").alias("doctor_name"),
