@@ -119,13 +119,26 @@ def shop_nightly_reports(spark: SparkSession, location: str, store: TableStore)
 
 
 def no_show_model_job(
-    spark: SparkSession, location: str, model_path: str, store: TableStore, params: risk.ForestParams = risk.ForestParams()
+    spark: SparkSession,
+    location: str,
+    model_path: str,
+    store: TableStore,
+    params: risk.ForestParams = risk.ForestParams(),
+    trained: tuple[PipelineModel, DataFrame] | None = None,
 ) -> DataFrame:
-    """Features, split, training, evaluation; stores the model, the metrics and the importances."""
-    features = risk.no_show_features(read_clinic(spark, location))
-    store.overwrite(spark, "no_show_split", risk.stratified_split(features))
-    split = store.read(spark, "no_show_split", risk.stratified_split(features).schema)
-    model = risk.train_no_show_model(split.filter(~F.col("is_test")), params)
+    """Features, split, training, evaluation; stores the model, the metrics and the importances.
+
+    ``trained`` passes a (model, split) already fitted on the same tables with
+    the same settings, so a process that has trained once does not train again.
+    """
+    if trained is None:
+        features = risk.no_show_features(read_clinic(spark, location))
+        store.overwrite(spark, "no_show_split", risk.stratified_split(features))
+        split = store.read(spark, "no_show_split", risk.stratified_split(features).schema)
+        model = risk.train_no_show_model(split.filter(~F.col("is_test")), params)
+    else:
+        model, split = trained
+        store.overwrite(spark, "no_show_split", split)
     model.write().overwrite().save(model_path)
     evaluation = risk.evaluate_no_show_model(risk.hold_out_scores(model, split))
     store.overwrite(spark, "no_show_metrics", evaluation)
