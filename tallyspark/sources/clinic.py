@@ -88,12 +88,15 @@ class Clinic:
         """
         df = self.appointments
         if self.raw:
+            # Text that parses is exactly 'yyyy-MM-dd', where text order is date
+            # order, so these bounds are exact for every row the parse keeps.
             text = F.col("appointment_date")
             if start is not None:
                 df = df.filter(text >= _date_text(start))
             if end is not None:
                 df = df.filter(text <= _date_text(end))
             df = parse_appointments(df).filter(F.col("parse_error").isNull()).drop("parse_error")
+            return df.dropDuplicates(["appointment_id"])
         bounds: list[Column] = []
         if start is not None:
             bounds.append(F.col("appointment_date") >= F.lit(dt.date.fromisoformat(_date_text(start))))
@@ -101,8 +104,6 @@ class Clinic:
             bounds.append(F.col("appointment_date") <= F.lit(dt.date.fromisoformat(_date_text(end))))
         for b in bounds:
             df = df.filter(b)
-        if self.raw:
-            df = df.dropDuplicates(["appointment_id"])
         return df
 
 
