@@ -171,25 +171,41 @@ def score_scheduled_appointments(
 
 
 def process_intake_job(
-    spark: SparkSession, location: str, store: TableStore, now: dt.datetime | str, batch: str
+    spark: SparkSession,
+    location: str,
+    store: TableStore,
+    now: dt.datetime | str,
+    batch: str,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """Apply one batch of forms: stage its outcome, then append accepted rows and quarantine rejects.
 
     The outcome is staged first (committed under ``batch``); publishing reads
     the staged rows, and every append is keyed by ``batch``. A restart after a
     stop reuses the staged outcome, so it neither skips nor repeats a form, and
-    re-running a published batch adds nothing.
+    re-running a published batch adds nothing. Ids continue after the base
+    tables and every batch appended before this one. ``requests`` defaults to
+    the intake_requests table at ``location``.
     """
+    if requests is None:
+        requests = read_table(spark, location, "intake_requests")
+    def current(name: str, keys: list[str]) -> DataFrame:
+        """Rows of the base table plus every row earlier batches appended to it."""
+        base = read_table(spark, location, name).select(*keys)
+        if not store.exists(spark, name):
+            return base
+        return base.unionByName(store.read_stored(spark, name).select(*keys))
+
     targets = intake.IntakeTargets(
-        patients=read_table(spark, location, "patients"),
-        doctors=read_table(spark, location, "doctors"),
+        patients=current("patients", ["patient_id", "patient_name", "city_id"]),
+        doctors=current("doctors", ["doctor_id", "clinic_id", "department_id", "consultation_fee"]),
         clinics=read_table(spark, location, "clinics"),
         cities=read_table(spark, location, "cities"),
-        appointments=read_table(spark, location, "appointments"),
+        appointments=current("appointments", ["appointment_id", "patient_id"]),
     )
     staged_name = f"intake_outcomes_{batch}"
     if not store.exists(spark, staged_name):
-        outcome, new_patients = intake.intake_outcomes(read_table(spark, location, "intake_requests"), targets, now)
+        outcome, new_patients = intake.intake_outcomes(requests, targets, now)
         store.overwrite(spark, staged_name, outcome)
         store.overwrite(spark, f"intake_new_patients_{batch}", new_patients)
     outcome = store.read_stored(spark, staged_name)

@@ -56,3 +56,17 @@ def test_intake_job_is_exactly_once(spark, sf001, scratch_dir):
     assert appointments == accepted_bookings
     quarantined = store.read_stored(spark, "intake_quarantine").count()
     assert quarantined == sum(1 for r in first if not r.accepted)
+
+
+def test_second_batch_continues_the_ids(spark, sf001, scratch_dir):
+    store = TableStore(os.path.join(scratch_dir, "tables"))
+    requests = spark.read.parquet(os.path.join(sf001, "intake_requests.parquet"))
+    first_half = requests.filter("request_id <= 250")
+    second_half = requests.filter("request_id > 250")
+    one = jobs.process_intake_job(spark, sf001, store, DEFAULT_NOW, "first", first_half).collect()
+    two = jobs.process_intake_job(spark, sf001, store, DEFAULT_NOW, "second", second_half).collect()
+    whole = {r.request_id: r for r in jobs.process_intake_job(
+        spark, sf001, TableStore(os.path.join(scratch_dir, "whole")), DEFAULT_NOW, "all", requests).collect()}
+    for r in one + two:
+        w = whole[r.request_id]
+        assert (r.accepted, r.reason, r.entity_id, r.patient_id) == (w.accepted, w.reason, w.entity_id, w.patient_id)
