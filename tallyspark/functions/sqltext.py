@@ -1,4 +1,4 @@
-"""Access to the reference SQL files shipped beside the operators.
+"""Access to the expected-result SQL files shipped beside the operators.
 
 Several operators carry a plain SQL statement stating what they return. The
 statements run on DuckDB over the raw tables (registered as views under their

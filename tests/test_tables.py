@@ -24,7 +24,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", TABLE_SQL)
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_expected_sql(spark, sf001, con, name):
     fn = getattr(table_queries, name, None) or getattr(intake_queries, name)
     assert_same(fn(spark, sf001), con, sql_text("tallyspark.sources", name))
 
