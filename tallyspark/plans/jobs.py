@@ -125,11 +125,13 @@ def no_show_model_job(
     store: TableStore,
     params: risk.ForestParams = risk.ForestParams(),
     trained: tuple[PipelineModel, DataFrame] | None = None,
+    model_saved: bool = False,
 ) -> DataFrame:
     """Features, split, training, evaluation; stores the model, the metrics and the importances.
 
     ``trained`` passes a (model, split) already fitted on the same tables with
-    the same settings, so a process that has trained once does not train again.
+    the same settings, so a process that has trained once does not train again;
+    ``model_saved`` says that model is already stored at ``model_path``.
     """
     if trained is None:
         features = risk.no_show_features(read_clinic(spark, location))
@@ -139,7 +141,8 @@ def no_show_model_job(
     else:
         model, split = trained
         store.overwrite(spark, "no_show_split", split)
-    model.write().overwrite().save(model_path)
+    if not model_saved:
+        model.write().overwrite().save(model_path)
     evaluation = risk.evaluate_no_show_model(risk.hold_out_scores(model, split))
     store.overwrite(spark, "no_show_metrics", evaluation)
     store.overwrite(spark, "no_show_importance", risk.feature_importance(spark, model))

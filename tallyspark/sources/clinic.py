@@ -131,3 +131,20 @@ def read_typed_clinic(spark: SparkSession, location: str) -> Clinic:
         cities=read_table(spark, location, "cities", schemas.CITIES),
         raw=False,
     )
+
+
+def read_stored_clinic(spark: SparkSession, store) -> Clinic:
+    """Clinic tables written by the load jobs into a :class:`~tallyspark.sources.store.TableStore`.
+
+    The appointments there are typed and free of repeats, so the star reads
+    them with no parsing and no de-duplicating shuffle.
+    """
+    return Clinic(
+        appointments=store.read(spark, "appointments", schemas.APPOINTMENTS),
+        patients=store.read(spark, "patients", schemas.PATIENTS),
+        doctors=store.read(spark, "doctors", schemas.DOCTORS),
+        clinics=store.read(spark, "clinics", schemas.CLINICS),
+        departments=store.read(spark, "departments", schemas.DEPARTMENTS),
+        cities=store.read(spark, "cities", schemas.CITIES),
+        raw=False,
+    )

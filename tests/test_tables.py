@@ -92,3 +92,16 @@ def test_quarantine_keeps_unparsable_rows(spark):
     loaded = loading.load_appointments(bad)
     assert loaded.table.count() == 0
     assert loaded.rejects.filter(F.col("reason") == "unparsable appointment_date").count() == raw.count()
+
+
+def test_metrics_over_loaded_tables_equal_metrics_over_the_raw_extract(spark, sf001, scratch_dir):
+    from tallyspark.operators.clinic import metrics
+    from tallyspark.sources.clinic import read_clinic, read_stored_clinic
+
+    store = TableStore(os.path.join(scratch_dir, "loaded"))
+    loading.run_load_appointments(spark, sf001, store)
+    loading.run_load_clinic_dimensions(spark, sf001, store)
+    loaded = read_stored_clinic(spark, store)
+    raw = read_clinic(spark, sf001)
+    assert sorted(metrics.doctor_metrics(loaded).collect()) == sorted(metrics.doctor_metrics(raw).collect())
+    assert sorted(metrics.patient_summary(loaded).collect()) == sorted(metrics.patient_summary(raw).collect())
