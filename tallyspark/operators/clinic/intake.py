@@ -178,9 +178,16 @@ def intake_outcomes(
     # the first form of a new key), and an accepted booking that is the first
     # event of a (name, city) key no existing patient has.
     keys = ["_key", "city_id"]
-    existing_keys = targets.patients.groupBy(
-        F.lower(strip_blanks("patient_name")).alias("_key"), "city_id"
-    ).agg(F.max("patient_id").alias("_found"))
+    # Only patients whose (name, city) key occurs in the batch can match: cut
+    # the patients table down to those keys before aggregating it.
+    batch_keys = req.filter(F.col("form").isin("patient", "booking")).select(*keys).distinct()
+    keyed_patients = targets.patients.select(
+        "patient_id", F.lower(strip_blanks("patient_name")).alias("_key"), "city_id"
+    )
+    existing_keys = (
+        keyed_patients.join(small_side(batch_keys), keys, "left_semi")
+        .groupBy(*keys).agg(F.max("patient_id").alias("_found"))
+    )
     events = pforms.filter(F.col("reason").isNull()).select(
         "request_id", *keys, "_name", F.lit("patient").alias("_kind"), "is_returning"
     ).unionByName(
@@ -226,8 +233,11 @@ def intake_outcomes(
 
     # Bookings of existing patients, found by exact name among the patients
     # that exist or were created by an earlier form (lowest id wins).
-    by_name_existing = targets.patients.groupBy(F.col("patient_name").alias("patient_name")).agg(
-        F.min("patient_id").alias("_name_found")
+    batch_names = req.filter(F.col("form") == "existing_booking").select("patient_name").distinct()
+    by_name_existing = (
+        targets.patients.select("patient_id", "patient_name")
+        .join(small_side(batch_names), "patient_name", "left_semi")
+        .groupBy("patient_name").agg(F.min("patient_id").alias("_name_found"))
     )
     by_name_new = new_patients.groupBy("patient_name").agg(
         F.min("_by").alias("_name_first_by"), F.min_by("patient_id", "_by").alias("_name_new_id")
