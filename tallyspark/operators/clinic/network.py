@@ -17,10 +17,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.functions.ids import number_rows
 from tallyspark.functions.joins import small_side
-from tallyspark.functions.numeric import exact_sum
+from tallyspark.session import checkpoint_dir
 from tallyspark.sources.clinic import Clinic
 
 # The tracked cities shown on the network map, with their map coordinates
@@ -39,17 +40,48 @@ def tracked_cities(spark: SparkSession, rows=TRACKED_CITIES) -> DataFrame:
     return spark.createDataFrame(list(rows), "city_name string, lat double, lon double")
 
 
-def _visit_totals(clinic: Clinic, key: str) -> DataFrame:
-    """Appointments, revenue, completed and no-shows per value of ``key``."""
+GRAIN = ["city_id", "clinic_id", "doctor_id", "department_id"]
+
+
+def visit_grain(clinic: Clinic) -> DataFrame:
+    """One row per (city, clinic, doctor, department) of the appointments: counts and fee sums.
+
+    Every network view rolls this small table up instead of aggregating the
+    fact table again; views that roll it up several ways checkpoint it first
+    (see :func:`shared_grain`), so the appointments are scanned, parsed and
+    de-duplicated once.
+    """
     status = F.col("appointment_status")
-    return clinic.visits().groupBy(key).agg(
+    done = status == "Completed"
+    return clinic.visits().groupBy(*GRAIN).agg(
         F.count(F.lit(1)).alias("appointments"),
-        F.coalesce(exact_sum(F.when(status == "Completed", F.col("consultation_fee"))), F.lit(0.0)).alias("revenue"),
-        F.sum(F.when(status == "Completed", 1).otherwise(0)).cast("long").alias("completed"),
+        F.sum(F.when(done, F.col("consultation_fee").cast(T.DecimalType(24, 6)))).alias("_revenue"),
+        F.sum(F.when(done, 1).otherwise(0)).cast("long").alias("completed"),
         F.sum(F.when(status == "No-show", 1).otherwise(0)).cast("long").alias("no_shows"),
     )
 
 
+def shared_grain(clinic: Clinic) -> DataFrame:
+    """The visit grain written to the shared checkpoint folder, for plans that read it several times.
+
+    Column pruning gives each branch of a plan its own trimmed copy of an
+    aggregate, which defeats exchange reuse; a checkpoint of the (small)
+    grain makes every branch read the same stored rows instead.
+    """
+    checkpoint_dir(clinic.appointments.sparkSession)
+    return visit_grain(clinic).checkpoint(eager=True)
+
+
+def _visit_totals(grain: DataFrame, key: str) -> DataFrame:
+    """Appointments, revenue, completed and no-shows per value of ``key``."""
+    return grain.groupBy(key).agg(
+        F.sum("appointments").cast("long").alias("appointments"),
+        F.coalesce(F.sum("_revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.sum("completed").cast("long").alias("completed"),
+        F.sum("no_shows").cast("long").alias("no_shows"),
+    )
+
+
 def _zero(c: str, kind: str = "long"):
     return F.coalesce(F.col(c), F.lit(0).cast(kind)).alias(c)
 
@@ -73,7 +105,7 @@ def network_cities(clinic: Clinic, coords: DataFrame) -> DataFrame:
         .groupBy("city_id").agg(F.count(F.lit(1)).alias("doctors_count"))
     )
     patient_counts = clinic.patients.groupBy("city_id").agg(F.count(F.lit(1)).alias("patients_count"))
-    visits = _visit_totals(clinic, "city_id").select("city_id", "appointments", "revenue")
+    visits = _visit_totals(visit_grain(clinic), "city_id").select("city_id", "appointments", "revenue")
     out = (
         cities.join(clinic_counts, "city_id", "left")
         .join(doctor_counts, "city_id", "left")
@@ -107,7 +139,7 @@ def _spread(df: DataFrame, order: list, turns: float, base: float, step: float,
 def network_clinics(clinic: Clinic, coords: DataFrame) -> DataFrame:
     """Every clinic of the tracked cities, idle ones too, with band, heat weight and map spot."""
     cities = _tracked(clinic, coords)
-    visits = _visit_totals(clinic, "clinic_id")
+    visits = _visit_totals(visit_grain(clinic), "clinic_id")
     rows = (
         clinic.clinics.select("clinic_id", "clinic_name", "city_id")
         .join(small_side(cities), "city_id")
@@ -131,7 +163,7 @@ def network_doctors(clinic: Clinic, coords: DataFrame) -> DataFrame:
     """Every doctor of the tracked cities with department, city, no-show percentage and map spot."""
     cities = _tracked(clinic, coords)
     clinics = clinic.clinics.select("clinic_id", "city_id").join(small_side(cities), "city_id")
-    visits = _visit_totals(clinic, "doctor_id")
+    visits = _visit_totals(visit_grain(clinic), "doctor_id")
     rows = (
         clinic.doctors.select("doctor_id", "doctor_name", "clinic_id", "department_id")
         .join(small_side(clinics), "clinic_id")
@@ -179,14 +211,15 @@ def _leader(candidates: DataFrame, category: str, value: str, order: list) -> Da
 
 def top_performers(clinic: Clinic) -> DataFrame:
     """Top city by revenue, best doctor by completed visits then no-show share, busiest department."""
+    grain = shared_grain(clinic)
     cities = clinic.cities.select("city_id", F.col("city_name").alias("name")).join(
-        _visit_totals(clinic, "city_id"), "city_id", "left"
+        _visit_totals(grain, "city_id"), "city_id", "left"
     ).select("name", _zero("revenue", "double"))
     doctors = clinic.doctors.select("doctor_id", F.col("doctor_name").alias("name")).join(
-        _visit_totals(clinic, "doctor_id"), "doctor_id", "left"
+        _visit_totals(grain, "doctor_id"), "doctor_id", "left"
     ).select("name", _zero("completed"), _no_show_share().alias("share"))
     departments = clinic.departments.select("department_id", F.col("department_name").alias("name")).join(
-        _visit_totals(clinic, "department_id"), "department_id", "left"
+        _visit_totals(grain, "department_id"), "department_id", "left"
     ).select("name", _zero("appointments"))
     return (
         _leader(cities, "city", "revenue", [(-F.col("revenue")).alias("a"), F.col("name")])
@@ -208,10 +241,10 @@ def city_detail(clinic: Clinic, city: str | None = None) -> DataFrame:
         .groupBy("city_id").agg(F.count(F.lit(1)).alias("doctors_count"))
     )
     patients = clinic.patients.groupBy("city_id").agg(F.count(F.lit(1)).alias("patients_count"))
-    visits = clinic.visits()
-    revenue = _visit_totals(clinic, "city_id").select("city_id", "revenue")
+    grain = shared_grain(clinic)
+    revenue = _visit_totals(grain, "city_id").select("city_id", "revenue")
     per_department = (
-        visits.groupBy("city_id", "department_id").agg(F.count(F.lit(1)).alias("n"))
+        grain.groupBy("city_id", "department_id").agg(F.sum("appointments").alias("n"))
         .join(small_side(clinic.departments.select("department_id", "department_name")), "department_id")
     )
     # One row per (city, department): the window below sees at most #departments rows per city.
