@@ -311,8 +311,10 @@ def intake_outcomes(
         keep(F.col("doctor_clinic_id")).alias("clinic_id"),
         keep(F.col("doctor_department_id")).alias("department_id"),
         keep(F.col("doctor_city_id")).alias("city_id"),
-        keep(F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h, F.lit(0), F.lit(0))).alias(
-            "appointment_scheduled_at"),
+        # An hour outside 0-23 cannot form a time of day; it leaves the time NULL
+        # instead of failing the batch.
+        keep(F.when(h.between(0, 23), F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h,
+                                                           F.lit(0), F.lit(0)))).alias("appointment_scheduled_at"),
         keep(_ts(now)).alias("appointment_booked_at"),
         keep(d).alias("appointment_date"),
         keep(h).alias("appointment_hour"),

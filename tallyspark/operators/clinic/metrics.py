@@ -441,3 +441,19 @@ def kpi_report_of(snapshot: DataFrame) -> DataFrame:
 def kpi_report(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     """Display-ready text of the KPI snapshot."""
     return kpi_report_of(kpi_snapshot(clinic, s))
+
+
+def department_monthly_utilization(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
+    """Per department and month: appointments, completed visits, utilization (completion) rate and revenue.
+
+    Shows whether the weakest department of the utilization warnings is
+    improving month by month.
+    """
+    return (
+        grouped(star(clinic, s), ["department_name", month_of().alias("month")])
+        .select(
+            "department_name", "month", "appointments", "completed",
+            completion_rate().alias("utilization_rate"), "revenue",
+        )
+        .orderBy("department_name", "month")
+    )

@@ -423,3 +423,23 @@ def approx_city_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
         .groupBy("city")
         .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
     )
+
+
+def category_monthly_revenue(shop: Shop) -> DataFrame:
+    """Line revenue and units per product category and order month, all statuses.
+
+    Lines are reduced per (order, product) category first, then meet the
+    orders (one row per order) for the month.
+    """
+    lines = (
+        _line_facts(shop)
+        .join(small_side(shop.products.select("product_id", "category")), "product_id")
+        .groupBy("order_id", "category")
+        .agg(F.sum("quantity").alias("qty"), F.sum("line_total").alias("rev"))
+    )
+    return (
+        lines.join(shop.orders.select("order_id", _month("order_date").alias("month")), "order_id")
+        .groupBy("category", "month")
+        .agg(F.sum("qty").cast("long").alias("units"), F.sum("rev").cast(M22).alias("revenue"))
+        .orderBy("category", "month")
+    )

@@ -220,3 +220,8 @@ def approx_wait_quantiles(spark: SparkSession, location: str) -> DataFrame:
 def approx_distinct_patients(spark: SparkSession, location: str) -> DataFrame:
     """See :func:`tallyspark.operators.clinic.approx.approx_distinct_patients`."""
     return approx.approx_distinct_patients(read_clinic(spark, location))
+
+
+def department_monthly_utilization(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.metrics.department_monthly_utilization`."""
+    return metrics.department_monthly_utilization(read_clinic(spark, location))

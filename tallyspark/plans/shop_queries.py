@@ -170,3 +170,8 @@ def customer_conversion(spark: SparkSession, location: str) -> DataFrame:
 def approx_city_buyers(spark: SparkSession, location: str) -> DataFrame:
     """See :func:`tallyspark.operators.shop.reports.approx_city_buyers`."""
     return reports.approx_city_buyers(read_shop(spark, location))
+
+
+def category_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.shop.reports.category_monthly_revenue`."""
+    return reports.category_monthly_revenue(read_shop(spark, location))
