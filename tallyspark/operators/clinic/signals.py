@@ -16,8 +16,6 @@ from tallyspark.operators.clinic import metrics as m
 from tallyspark.operators.clinic.star import WHOLE, Slice, star
 from tallyspark.sources.clinic import Clinic
 
-SIGNAL_COLUMNS = ("position", "kind", "rule", "subject", "value", "critical", "message")
-
 
 def _top1(df: DataFrame, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(1)

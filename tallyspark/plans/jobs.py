@@ -103,7 +103,9 @@ SHOP_REPORTS = (
 def shop_nightly_reports(spark: SparkSession, location: str, store: TableStore) -> DataFrame:
     """Load and validate the shop tables, then write every sales, customer, session and audit report."""
     raw = {name: read_table(spark, location, name) for name in schemas.RAW_SCHEMAS if name in loading.SHOP_TABLES}
-    store.overwrite(spark, "shop_violations", loading.validate_shop_tables(raw))
+    violations = loading.validate_shop_tables(raw)
+    store.overwrite(spark, "shop_violations", violations)
+    store.overwrite(spark, "shop_violation_counts", loading.violation_counts(store.read_stored(spark, "shop_violations")))
     write_all(spark, store, loading.load_shop_tables(spark, location))
     shop = Shop(
         customers=store.read(spark, "customers", schemas.CUSTOMERS),

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from tallyspark.sources import schemas
 from tallyspark.sources.tables import parse_date_text, parse_local_time_text, read_table
 
-DIMENSIONS = ("cities", "clinics", "departments", "doctors", "patients")
-TIME_COLUMNS = ("appointment_booked_at", "appointment_scheduled_at")
-
-
 def appointment_parse_error() -> Column:
     """Reason a raw appointments row cannot be typed, or NULL when it can."""
     return (
@@ -120,19 +116,6 @@ def read_clinic(spark: SparkSession, location: str) -> Clinic:
     )
 
 
-def read_typed_clinic(spark: SparkSession, location: str) -> Clinic:
-    """Read clinic tables written by the load job: typed and free of repeats."""
-    return Clinic(
-        appointments=read_table(spark, location, "appointments", schemas.APPOINTMENTS),
-        patients=read_table(spark, location, "patients", schemas.PATIENTS),
-        doctors=read_table(spark, location, "doctors", schemas.DOCTORS),
-        clinics=read_table(spark, location, "clinics", schemas.CLINICS),
-        departments=read_table(spark, location, "departments", schemas.DEPARTMENTS),
-        cities=read_table(spark, location, "cities", schemas.CITIES),
-        raw=False,
-    )
-
-
 def read_stored_clinic(spark: SparkSession, store) -> Clinic:
     """Clinic tables written by the load jobs into a :class:`~tallyspark.sources.store.TableStore`.
 

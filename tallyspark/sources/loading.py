@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.sources import schemas
 from tallyspark.sources.clinic import appointment_parse_error, parse_appointments, parse_patients
@@ -247,7 +246,3 @@ def run_migrate_appointments(spark: SparkSession, location: str, store: TableSto
     copied = store.overwrite(spark, "appointments_v2", migration.rows)
     refused = store.overwrite(spark, "appointments_v2_refused", migration.refused)
     return {"rows_copied": copied, "rows_refused": refused, "already_migrated": 0}
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.joins import small_side
 
-VIOLATION_COLUMNS = ("table_name", "key", "rule")
-
 
 @dataclass(frozen=True)
 class Rules:

@@ -105,3 +105,19 @@ def test_metrics_over_loaded_tables_equal_metrics_over_the_raw_extract(spark, sf
     raw = read_clinic(spark, sf001)
     assert sorted(metrics.doctor_metrics(loaded).collect()) == sorted(metrics.doctor_metrics(raw).collect())
     assert sorted(metrics.patient_summary(loaded).collect()) == sorted(metrics.patient_summary(raw).collect())
+
+
+def test_valid_rows_are_kept_apart_and_counted(spark):
+    from tallyspark.sources.validation import split_valid
+
+    # Rows made up for the test: order 11 points at no customer, order 12 has no amount.
+    customers = spark.createDataFrame([(1, "Ann")], "customer_id long, name string")
+    orders = spark.createDataFrame([(10, 1, 5.0), (11, 7, 5.0), (12, 1, None)],
+                                   "order_id long, customer_id long, total_amount double")
+    rules = Rules(not_null=("total_amount",), foreign_keys={"customer_id": (customers, "customer_id")})
+    violations = validate_table("shop_orders", orders, rules)
+    valid, invalid = split_valid(orders, violations, "shop_orders")
+    assert [r.order_id for r in valid.collect()] == [10]
+    assert sorted(r.order_id for r in invalid.collect()) == [11, 12]
+    counts = {(r.table_name, r.rule): r.violations for r in loading.violation_counts(violations).collect()}
+    assert counts == {("shop_orders", "not_null:total_amount"): 1, ("shop_orders", "foreign_key:customer_id"): 1}
