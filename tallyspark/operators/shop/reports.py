@@ -260,12 +260,17 @@ def orders_with_customers(shop: Shop) -> DataFrame:
 
 
 def order_receipts(shop: Shop) -> DataFrame:
-    """One receipt line per order line with customer, order and product details."""
-    orders = shop.orders.select("order_id", "customer_id", "order_date", "status")
+    """One receipt line per order line with customer, order and product details.
+
+    Orders meet their customers first (one row per order, so a customer with
+    many orders adds order rows, not line rows, to that join), then the lines.
+    """
+    orders = shop.orders.select("order_id", "customer_id", "order_date", "status").join(
+        shop.customers.select("customer_id", F.col("name").alias("customer")), "customer_id"
+    )
     return (
         _line_facts(shop)
         .join(orders, "order_id")
-        .join(shop.customers.select("customer_id", F.col("name").alias("customer")), "customer_id")
         .join(small_side(shop.products.select("product_id", "product_name", "category")), "product_id")
         .select(
             "item_id", "customer", "order_id", "order_date", "status", "product_name", "category",
