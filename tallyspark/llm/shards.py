@@ -22,6 +22,8 @@ from tallyspark.llm.storage import stored
 
 BUCKET_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD = 16
+#: Buckets whose starting places may be broadcast (24 bytes each).
+_BROADCAST_BUCKETS = 1_000_000
 
 
 def fisher_yates(n: int, draw: random.Random) -> list[int]:
@@ -93,6 +95,8 @@ def shuffle_into_shards(
             F.sum("rows").over(Window.partitionBy()).alias("total"),
         )
     )
+    if buckets <= _BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)
     at, total, n = F.col("start") + F.col("place"), F.col("total"), F.lit(shards).cast("long")
     shard = F.call_function("div", (at + 1) * n - 1, total)
     return (
