@@ -34,7 +34,11 @@ _BUCKET_BITS = 15
 _PREFIXES = (3, 4, 5, 6, 7, 8, 10)
 _INPUTS = len(_PREFIXES) + 1
 _EMBEDDING, _STATE, _ATTENTION = 8, 8, 8
-_EPOCHS, _BATCH, _RATE = 12, 128, 0.01
+_STEPS, _BATCH, _RATE = 550, 128, 0.01
+#: Inputs that fewer documents have stay without effect, or the network would learn documents by heart.
+_LEAST_DOCUMENTS = 5
+#: Passes before the network itself chooses the window to learn from.
+_GUIDED = 3
 
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LETTER = np.array([chr(b).isalnum() and b < 128 or b >= 128 for b in range(256)])
@@ -216,6 +220,10 @@ class Network:
             scores.append(self.logits(vectors[np.where(real, words, len(vectors) - 1)], real))
         return np.split(np.concatenate(scores), np.cumsum(counts)[:-1])
 
+    def all_windows(self, documents: list[np.ndarray]) -> list[np.ndarray]:
+        """:meth:`window_logits` for many documents, some at a time to bound memory."""
+        return [w for at in range(0, len(documents), 200) for w in self.window_logits(documents[at : at + 200])]
+
     def scores(self, documents: list[np.ndarray]) -> np.ndarray:
         """Probability that each document is toxic, from its worst window; 0 without words."""
         worst = np.array([w.max() for w in self.window_logits(documents)])
@@ -236,13 +244,14 @@ class _Adam:
         self.weights[name][rows] -= _RATE * ahead / (np.sqrt(square[rows] / (1 - 0.99**self.step)) + 1e-6)
 
 
-def _telling(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """For each input, how much more often toxic documents have it (a smoothed log ratio)."""
+def _telling(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each input, how much more often toxic documents have it (a smoothed log ratio), and whether enough documents do."""
     counts = np.zeros((2, _INPUTS << _BUCKET_BITS))
     for inputs, label in zip(documents, labels):
         counts[int(label), np.unique((inputs + (np.arange(_INPUTS) << _BUCKET_BITS))[inputs > 0])] += 1
     share = labels.mean()
-    return np.log((counts[1] + 5 * share) / (counts[0] + 5 * (1 - share)) * (1 - share) / share).astype(np.float32)
+    ratio = np.log((counts[1] + 5 * share) / (counts[0] + 5 * (1 - share)) * (1 - share) / share).astype(np.float32)
+    return ratio, counts.sum(axis=0) >= _LEAST_DOCUMENTS
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Network:
@@ -262,13 +271,16 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Netwo
         return network
     order = rng.permutation(len(documents))
     aside, used = order[: len(order) // 5], order[len(order) // 5 :]
-    telling = _telling([documents[i] for i in used], labels[used])
+    telling, common = _telling([documents[i] for i in used], labels[used])
     network.weights["embedding"][:, 0] = 0.3 * telling
+    network.weights["embedding"][~common] = 0
     network.weights["embedding"][:: 1 << _BUCKET_BITS] = 0
     adam = _Adam(network.weights)
-    for epoch in range(_EPOCHS):
+    epoch = -1
+    while adam.step < _STEPS:
+        epoch += 1
         chosen = []
-        scored = network.window_logits([documents[i] for i in used]) if epoch >= 3 else None
+        scored = network.all_windows([documents[i] for i in used]) if epoch >= _GUIDED else None
         for at, i in enumerate(used):
             starts = windows_of(len(documents[i]))
             if scored is not None:
@@ -295,9 +307,9 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Netwo
             rows, place = np.unique(used_rows, return_inverse=True)
             gradient = np.zeros((len(rows), _EMBEDDING), np.float32)
             np.add.at(gradient, place, np.broadcast_to(d_x[..., None, :], (*inputs.shape, _EMBEDDING))[inputs > 0])
-            adam.apply("embedding", gradient, rows)
+            adam.apply("embedding", gradient[common[rows]], rows[common[rows]])
     if len(aside):
-        worst = np.array([w.max() for w in network.window_logits([documents[i] for i in aside])])
+        worst = np.array([w.max() for w in network.all_windows([documents[i] for i in aside])])
         network.shift = _threshold(worst, labels[aside])
     return network
 
@@ -313,17 +325,22 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((ends[cut] + ends[cut + 1]) / 2)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id") -> Network:
-    """Fit on :data:`SAMPLE_DOCUMENTS` labelled rows at most, chosen by a hash of their ids.
+def train(docs: DataFrame, labels: DataFrame) -> Network:
+    """Fit on :data:`SAMPLE_DOCUMENTS` labelled documents at most, chosen by a hash of their ids.
 
-    Half of the places go to toxic documents if there are as many. Rows without a
-    label or text, and texts above :data:`SAMPLE_BYTES` bytes, are not used.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1). Half of
+    the places go to toxic documents if there are as many. The sample is drawn
+    from the labels alone, so texts of other documents are not moved. Rows
+    without a label or text, and texts above :data:`SAMPLE_BYTES` bytes, are
+    not used.
     """
-    usable = labelled.filter(F.col(label_col).isNotNull() & (F.octet_length(text_col) <= SAMPLE_BYTES))
-    usable = usable.select(F.col(text_col).alias("text"), (F.col(label_col) > 0).alias("label"), F.xxhash64(id_col, text_col).alias("draw"))
-    toxic = usable.filter("label").orderBy("draw", "text").limit(SAMPLE_DOCUMENTS // 2).collect()
-    clean = usable.filter("not label").orderBy("draw", "text").limit(SAMPLE_DOCUMENTS - len(toxic)).collect()
-    rows = toxic + clean
+    known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("label"))
+    drawn = known.withColumn("draw", F.xxhash64("doc_id"))
+    toxic = drawn.filter("label").orderBy("draw").limit(SAMPLE_DOCUMENTS // 2).collect()
+    clean = drawn.filter("not label").orderBy("draw").limit(SAMPLE_DOCUMENTS - len(toxic)).collect()
+    chosen = docs.sparkSession.createDataFrame([tuple(r) for r in toxic + clean], drawn.schema)
+    sample = docs.join(F.broadcast(chosen), "doc_id").filter(F.octet_length("text") <= SAMPLE_BYTES)
+    rows = sorted(sample.select("draw", "text", "label").collect())
     return fit([w.copy() for w in word_inputs(pa.array([r.text for r in rows], pa.string()))], np.array([r.label for r in rows], np.float32))
 
 
@@ -354,8 +371,7 @@ def held_out(id_col: str = "doc_id") -> F.Column:
 
 def learn_from(docs: DataFrame, labels: DataFrame) -> Network:
     """Train on the labelled documents that are not held out."""
-    own = labels.filter(~held_out()).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(own, "doc_id"))
+    return train(docs.select("doc_id", "text"), labels.filter(~held_out()).select("doc_id", "toxic"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
