@@ -114,12 +114,19 @@ def _prefix(tokens: np.ndarray, frequency: np.ndarray, usual: int, percent: int)
     counts = frequency[_cells(tokens)]
     order = np.argsort(counts, kind="stable")
     overlap = -(-percent * len(tokens) // 100)
-    must_share = np.arange(1, min(MAX_EXTRA + 1, overlap) + 1)
-    lengths = len(tokens) - overlap + must_share
+    base = len(tokens) - overlap
     # A token that only this document has still shares its cell with the usual number of others.
-    partners = np.cumsum(np.maximum(counts[order[: lengths[-1]]] - usual, 0))[lengths - 1]
-    best = int(np.argmin(partners + _COMPARE_COST * partners / must_share + lengths))
-    return tokens[order[: lengths[best]]], int(must_share[best])
+    partners = np.maximum(counts[order[: base + MAX_EXTRA + 1]] - usual, 0)
+    if partners.sum() <= _COMPARE_COST:
+        return tokens[order[: base + 1]], 1
+    # Tokens that are equally frequent mostly come from the same documents, which then share all of them.
+    level = (8 * np.log2(partners + 1)).astype(np.int64)
+    costs = []
+    for share in range(1, min(MAX_EXTRA + 1, overlap) + 1):
+        _, first, times = np.unique(level[: base + share], return_index=True, return_counts=True)
+        costs.append(partners[: base + share].sum() + _COMPARE_COST * partners[first][times >= share].sum())
+    share = int(np.argmin(costs)) + 1
+    return tokens[order[: base + share]], share
 
 
 def _postings(words: int, percent: int, shipped):
@@ -128,6 +135,7 @@ def _postings(words: int, percent: int, shipped):
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shipped.value
         usual, seen = int(np.median(frequency)), set()
+        usual += int(3 * usual**0.5)
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
             lengths = [len(f[0]) for f in found]
