@@ -257,7 +257,8 @@ def _telling(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarra
 def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Network:
     """Fit the network to labelled documents, given as word inputs.
 
-    A fifth of them only sets the decision's threshold. With labels of one kind
+    A fifth of them takes no part in the steps: it sets the decision's threshold
+    and tells after which pass the network was best. With labels of one kind
     alone there is nothing to learn, and all documents get scores below (or,
     if all are toxic, above) one half.
     """
@@ -270,13 +271,14 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Netwo
         network.shift = -4.0 if len(labels) and labels[0] else 4.0
         return network
     order = rng.permutation(len(documents))
-    aside, used = order[: len(order) // 5], order[len(order) // 5 :]
+    apart = max(1, len(order) // 5)
+    aside, used = order[:apart], order[apart:]
     telling, common = _telling([documents[i] for i in used], labels[used])
     network.weights["embedding"][:, 0] = 0.3 * telling
     network.weights["embedding"][~common] = 0
     network.weights["embedding"][:: 1 << _BUCKET_BITS] = 0
     adam = _Adam(network.weights)
-    epoch = -1
+    epoch, best = -1, None
     while adam.step < _STEPS:
         epoch += 1
         chosen = []
@@ -308,10 +310,13 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Netwo
             gradient = np.zeros((len(rows), _EMBEDDING), np.float32)
             np.add.at(gradient, place, np.broadcast_to(d_x[..., None, :], (*inputs.shape, _EMBEDDING))[inputs > 0])
             adam.apply("embedding", gradient[common[rows]], rows[common[rows]])
-    if len(aside):
         worst = np.array([w.max() for w in network.all_windows([documents[i] for i in aside])])
-        network.shift = _threshold(worst, labels[aside])
-    return network
+        shift = _threshold(worst, labels[aside])
+        # Wrong decisions first; among equals the pass whose scores lie furthest from the cut.
+        quality = (np.mean((worst > shift) == labels[aside]), np.mean(np.abs(np.tanh(worst - shift))))
+        if best is None or quality > best[0]:
+            best = quality, {k: v.copy() for k, v in network.weights.items()}, shift
+    return Network(*best[1:])
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:

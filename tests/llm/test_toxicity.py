@@ -34,9 +34,9 @@ def test_gradients_match_differences():
 def test_learns_from_labels_and_scores_every_text(spark):
     # Made-up texts: nonsense words, and a nonsense insult in the toxic ones.
     draw = random.Random(0)
-    rows = []
+    rows, vocabulary = [], ["".join(draw.choices("abcdefghij", k=5)) for _ in range(400)]
     for i in range(1500):
-        words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(draw.randint(5, 150))]
+        words = draw.choices(vocabulary, k=draw.randint(5, 150))
         if i % 3 == 0:
             words[draw.randrange(len(words))] = draw.choice(["Zonkard!", "ZONKARDS", "zonkardish"])
         rows.append((i, " ".join(words), int(i % 3 == 0)))
