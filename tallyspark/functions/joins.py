@@ -1,71 +1,9 @@
-"""Join helpers: broadcast only what is proven small."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Bytes a side may take and still be shipped to every executor. Each executor
-# holds one copy, and the driver builds it once; 64 MB stays cheap on both.
-BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-_checked: dict[tuple[int, int], bool] = {}
-
-
-_FIXED_WIDTH = {
-    T.ByteType: 1, T.BooleanType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4, T.FloatType: 4,
-    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8,
-}
-
-
-def _width(dtype: T.DataType) -> int:
-    """Estimated bytes of one value (Spark's defaults: 20 for text, 8 or 16 for decimals)."""
-    for kind, size in _FIXED_WIDTH.items():
-        if isinstance(dtype, kind):
-            return size
-    if isinstance(dtype, T.DecimalType):
-        return 8 if dtype.precision <= 18 else 16
-    if isinstance(dtype, T.StructType):
-        return sum(_width(f.dataType) for f in dtype.fields)
-    return 20
-
-
-def row_width(df: DataFrame) -> int:
-    """Estimated bytes per row from the schema."""
-    return max(sum(_width(f.dataType) for f in df.schema.fields), 1)
-
-
-def row_budget(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> int:
-    """How many rows of ``df`` fit in ``max_bytes``."""
-    return max(max_bytes // row_width(df), 1)
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows (a LIMIT pushed into the scan), so the
-    check stays cheap however large the table is. Answers are remembered per
-    plan for the life of the process.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint ``df`` for a broadcast join if it is proven to fit in ``max_bytes``.
-
-    The proof counts at most ``budget + 1`` rows, where the budget is
-    ``max_bytes`` over the schema's estimated row width (call it on the
-    projected frame, so the width is that of the columns actually shipped).
-    Otherwise the frame is returned unchanged and Spark plans a shuffled join;
-    adaptive execution may still broadcast it at run time if its real size
-    turns out small.
-    """
-    return F.broadcast(df) if fits(df, row_budget(df, max_bytes)) else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -37,8 +37,8 @@ def round_ratio(
     """round(num / den, places) as decimal(precision, places), half away from zero.
 
     ``num_scale`` and ``den_scale`` are the decimal scales of the operands (0
-    for integers). NULL when ``den`` is NULL or zero, or when the result does
-    not fit ``precision`` digits.
+    for integers). NULL when ``den`` is NULL or zero. A result that does not fit
+    ``precision`` digits fails the job, since NULL would read as "no value".
     """
     n, d = _col(num), _col(den)
     n_int = (n * _pow10(num_scale)).cast(_INT)
@@ -52,8 +52,7 @@ def round_ratio(
     mag = F.call_function("div", (F.abs(n_int) * two + F.abs(d_int)).cast(_INT), (F.abs(d_int) * two).cast(_INT))
     signed = F.when((n_int < 0) != (d_int < 0), -mag).otherwise(mag)
     scaled = signed.cast(_INT) * F.lit(Decimal(1).scaleb(-places))
-    # A ratio too large for the declared type reads as NULL rather than failing the job.
-    return F.when(d_int != 0, scaled.try_cast(T.DecimalType(precision, places)))
+    return F.when(d_int != 0, scaled.cast(T.DecimalType(precision, places)))
 
 
 def exact_sum(c: Column | str, scale: int = 6) -> Column:

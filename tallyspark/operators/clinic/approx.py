@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.joins import small_side
 from tallyspark.operators.clinic.star import WHOLE, star
 from tallyspark.sources.clinic import Clinic
 
@@ -29,7 +28,7 @@ def approx_distinct_patients(clinic: Clinic, rsd: float = 0.01) -> DataFrame:
     month = F.date_format(F.col("appointment_date"), "yyyy-MM")
     return (
         clinic.visits()
-        .join(small_side(clinic.cities.select("city_id", "city_name")), "city_id")
+        .join(clinic.cities.select("city_id", "city_name"), "city_id")
         .groupBy("city_name", month.alias("month"))
         .agg(F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
     )

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ids import assign_ids, running_max
-from tallyspark.functions.joins import join_null_safe, small_side
+from tallyspark.functions.joins import join_null_safe
 from tallyspark.functions.text import is_blank, strip_blanks
 from tallyspark.sources.schemas import SENIORITY_LEVELS
 
@@ -123,7 +123,7 @@ def _doctor_lookup(targets: IntakeTargets, doctors_made: DataFrame) -> DataFrame
         F.col("new_doctor_id").alias("doctor_id"), "clinic_id", "department_id", "consultation_fee",
         F.col("request_id").alias("created_by"),
     )
-    clinics = small_side(targets.clinics.select("clinic_id", F.col("city_id").alias("doctor_city_id")))
+    clinics = targets.clinics.select("clinic_id", F.col("city_id").alias("doctor_city_id"))
     return existing.unionByName(made).join(clinics, "clinic_id", "left").select(
         "doctor_id",
         F.col("clinic_id").alias("doctor_clinic_id"),
@@ -165,7 +165,7 @@ def intake_outcomes(
     )
 
     # Bookings by name and city.
-    city_ids = small_side(targets.cities.select("city_id").distinct()).withColumn("_city_ok", F.lit(True))
+    city_ids = targets.cities.select("city_id").distinct().withColumn("_city_ok", F.lit(True))
     bookings = _with_doctor(req.filter(F.col("form") == "booking"), lookup).join(city_ids, "city_id", "left")
     bookings = bookings.withColumn(
         "reason",
@@ -185,7 +185,7 @@ def intake_outcomes(
         "patient_id", F.lower(strip_blanks("patient_name")).alias("_key"), "city_id"
     )
     existing_keys = (
-        keyed_patients.join(small_side(batch_keys), keys, "left_semi")
+        keyed_patients.join(batch_keys, keys, "left_semi")
         .groupBy(*keys).agg(F.max("patient_id").alias("_found"))
     )
     events = pforms.filter(F.col("reason").isNull()).select(
@@ -236,7 +236,7 @@ def intake_outcomes(
     batch_names = req.filter(F.col("form") == "existing_booking").select("patient_name").distinct()
     by_name_existing = (
         targets.patients.select("patient_id", "patient_name")
-        .join(small_side(batch_names), "patient_name", "left_semi")
+        .join(batch_names, "patient_name", "left_semi")
         .groupBy("patient_name").agg(F.min("patient_id").alias("_name_found"))
     )
     by_name_new = new_patients.groupBy("patient_name").agg(
@@ -274,7 +274,7 @@ def intake_outcomes(
     batch_patients = accepted.select(F.col("_resolved").alias("_pid")).distinct()
     had_visits = (
         targets.appointments.select(F.col("patient_id").alias("_pid"))
-        .join(small_side(batch_patients), "_pid", "left_semi")
+        .join(batch_patients, "_pid", "left_semi")
         .distinct()
         .withColumn("_seen", F.lit(True))
     )
@@ -311,10 +311,7 @@ def intake_outcomes(
         keep(F.col("doctor_clinic_id")).alias("clinic_id"),
         keep(F.col("doctor_department_id")).alias("department_id"),
         keep(F.col("doctor_city_id")).alias("city_id"),
-        # An hour outside 0-23 cannot form a time of day; it leaves the time NULL
-        # instead of failing the batch.
-        keep(F.when(h.between(0, 23), F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h,
-                                                           F.lit(0), F.lit(0)))).alias("appointment_scheduled_at"),
+        keep(d.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), h)).alias("appointment_scheduled_at"),
         keep(_ts(now)).alias("appointment_booked_at"),
         keep(d).alias("appointment_date"),
         keep(h).alias("appointment_hour"),
@@ -459,9 +456,9 @@ def eligible_doctors(requests: DataFrame, doctors: DataFrame) -> DataFrame:
     ).select("request_id", "clinic_id", "department_id")
     docs = doctors.select("doctor_id", "doctor_name", "consultation_fee", "clinic_id", "department_id")
     served = docs.select("clinic_id", "department_id").distinct().withColumn("_served", F.lit(True))
-    forms = forms.join(small_side(served), ["clinic_id", "department_id"], "left")
-    same = forms.filter(F.col("_served").isNotNull()).join(small_side(docs), ["clinic_id", "department_id"])
-    fallback = forms.filter(F.col("_served").isNull()).drop("department_id").join(small_side(docs), "clinic_id")
+    forms = forms.join(served, ["clinic_id", "department_id"], "left")
+    same = forms.filter(F.col("_served").isNotNull()).join(docs, ["clinic_id", "department_id"])
+    fallback = forms.filter(F.col("_served").isNull()).drop("department_id").join(docs, "clinic_id")
     cols = ["request_id", "doctor_id", "doctor_name", "consultation_fee"]
     return same.select(*cols, F.lit(True).alias("same_department")).unionByName(
         fallback.select(*cols, F.lit(False).alias("same_department"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.joins import small_side
 from tallyspark.operators.clinic.star import WHOLE, star
 from tallyspark.sources.clinic import Clinic
 
@@ -23,7 +22,7 @@ def filter_options(clinic: Clinic) -> DataFrame:
             F.min("appointment_date").alias("first_date"), F.max("appointment_date").alias("last_date")
         )
         names = table.select(F.col(name_col).alias("name")).distinct()
-        return small_side(names).join(seen, "name", "left").select(
+        return names.join(seen, "name", "left").select(
             F.lit(dimension).alias("dimension"), "name", "first_date", "last_date"
         )
 

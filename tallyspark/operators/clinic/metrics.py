@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.joins import join_null_safe
 from tallyspark.functions.numeric import exact_avg, exact_sum, round_half_away
 from tallyspark.operators.clinic.star import WHOLE, Slice, star
 from tallyspark.sources.clinic import Clinic
@@ -389,18 +390,23 @@ def utilization_summary(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
 
 def doctor_peer_benchmark_of(metrics: DataFrame) -> DataFrame:
     """Each doctor metrics row against its department peers (itself included)."""
-    peers = Window.partitionBy("department_name")
-    ranked = peers.orderBy(F.col("revenue").desc(), "doctor_name", "city_name", "seniority_level")
-    peer_mean = (
-        F.sum(F.col("no_show_rate").cast(T.DecimalType(38, 15))).over(peers).cast("double")
-        / F.count(F.lit(1)).over(peers)
+    exact = F.col("no_show_rate").cast(T.DecimalType(38, 15))
+    best_first = F.struct(
+        F.col("revenue").isNull(), -F.col("revenue"), "doctor_name", "city_name", "seniority_level", F.col("revenue").alias("own_revenue")
     )
-    return metrics.select(
+    peers = metrics.groupBy("department_name").agg(
+        (F.sum(exact) / F.count(F.lit(1))).cast(T.DecimalType(38, 15)).alias("mean"),
+        F.min(best_first).alias("top"),
+        F.count(F.lit(1)).alias("peer_count"),
+    )
+    # Rate and mean are compared at the same precision, so doctors at the mean are not above it.
+    peer_mean = F.when(exact == F.col("mean"), F.col("no_show_rate")).otherwise(F.col("mean").cast("double"))
+    return join_null_safe(metrics, peers, ["department_name"]).select(
         *DOCTOR_KEYS, "no_show_rate", "avg_satisfaction", "revenue",
         peer_mean.alias("peer_no_show_rate"),
-        F.first("doctor_name").over(ranked.rowsBetween(Window.unboundedPreceding, 0)).alias("top_peer"),
-        F.first("revenue").over(ranked.rowsBetween(Window.unboundedPreceding, 0)).alias("top_peer_revenue"),
-        F.count(F.lit(1)).over(peers).alias("peer_count"),
+        F.col("top.doctor_name").alias("top_peer"),
+        F.col("top.own_revenue").alias("top_peer_revenue"),
+        "peer_count",
     )
 
 

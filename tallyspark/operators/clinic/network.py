@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.ids import number_rows
-from tallyspark.functions.joins import small_side
 from tallyspark.session import checkpoint_dir
 from tallyspark.sources.clinic import Clinic
 
@@ -92,7 +91,7 @@ def _no_show_share():
 
 def _tracked(clinic: Clinic, coords: DataFrame) -> DataFrame:
     """cities rows whose name is in ``coords``, with lat and lon."""
-    return clinic.cities.select("city_id", "city_name").join(small_side(coords), "city_name")
+    return clinic.cities.select("city_id", "city_name").join(coords, "city_name")
 
 
 def network_cities(clinic: Clinic, coords: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ def network_cities(clinic: Clinic, coords: DataFrame) -> DataFrame:
     clinics = clinic.clinics.select("clinic_id", "city_id")
     clinic_counts = clinics.groupBy("city_id").agg(F.count(F.lit(1)).alias("clinics_count"))
     doctor_counts = (
-        clinic.doctors.select("clinic_id").join(small_side(clinics), "clinic_id")
+        clinic.doctors.select("clinic_id").join(clinics, "clinic_id")
         .groupBy("city_id").agg(F.count(F.lit(1)).alias("doctors_count"))
     )
     patient_counts = clinic.patients.groupBy("city_id").agg(F.count(F.lit(1)).alias("patients_count"))
@@ -142,7 +141,7 @@ def network_clinics(clinic: Clinic, coords: DataFrame) -> DataFrame:
     visits = _visit_totals(visit_grain(clinic), "clinic_id")
     rows = (
         clinic.clinics.select("clinic_id", "clinic_name", "city_id")
-        .join(small_side(cities), "city_id")
+        .join(cities, "city_id")
         .join(visits, "clinic_id", "left")
         .select(
             "clinic_id", "clinic_name", "city_name", _zero("appointments"), _zero("revenue", "double"),
@@ -162,12 +161,12 @@ def network_clinics(clinic: Clinic, coords: DataFrame) -> DataFrame:
 def network_doctors(clinic: Clinic, coords: DataFrame) -> DataFrame:
     """Every doctor of the tracked cities with department, city, no-show percentage and map spot."""
     cities = _tracked(clinic, coords)
-    clinics = clinic.clinics.select("clinic_id", "city_id").join(small_side(cities), "city_id")
+    clinics = clinic.clinics.select("clinic_id", "city_id").join(cities, "city_id")
     visits = _visit_totals(visit_grain(clinic), "doctor_id")
     rows = (
         clinic.doctors.select("doctor_id", "doctor_name", "clinic_id", "department_id")
-        .join(small_side(clinics), "clinic_id")
-        .join(small_side(clinic.departments.select("department_id", "department_name")), "department_id", "left")
+        .join(clinics, "clinic_id")
+        .join(clinic.departments.select("department_id", "department_name"), "department_id", "left")
         .join(visits, "doctor_id", "left")
         .select(
             "doctor_id", "doctor_name", "department_name", "city_name",
@@ -237,7 +236,7 @@ def city_detail(clinic: Clinic, city: str | None = None) -> DataFrame:
         cities = cities.filter(F.col("city_name") == city)
     clinics = clinic.clinics.select("clinic_id", "city_id")
     doctors = (
-        clinic.doctors.select("clinic_id").join(small_side(clinics), "clinic_id")
+        clinic.doctors.select("clinic_id").join(clinics, "clinic_id")
         .groupBy("city_id").agg(F.count(F.lit(1)).alias("doctors_count"))
     )
     patients = clinic.patients.groupBy("city_id").agg(F.count(F.lit(1)).alias("patients_count"))
@@ -245,7 +244,7 @@ def city_detail(clinic: Clinic, city: str | None = None) -> DataFrame:
     revenue = _visit_totals(grain, "city_id").select("city_id", "revenue")
     per_department = (
         grain.groupBy("city_id", "department_id").agg(F.sum("appointments").alias("n"))
-        .join(small_side(clinic.departments.select("department_id", "department_name")), "department_id")
+        .join(clinic.departments.select("department_id", "department_name"), "department_id")
     )
     # One row per (city, department): the window below sees at most #departments rows per city.
     pick = Window.partitionBy("city_id").orderBy(F.col("n").desc(), "department_name")

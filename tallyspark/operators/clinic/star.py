@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.joins import small_side
 from tallyspark.sources.clinic import Clinic
 
 ALL = "All"
@@ -68,11 +67,11 @@ def star(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     )
     joined = (
         clinic.visits(s.start, s.end)
-        .join(small_side(cities), "city_id")
-        .join(small_side(departments), "department_id")
-        .join(small_side(clinics), "clinic_id")
-        .join(small_side(doctors), "doctor_id")
-        .join(small_side(patients), "patient_id")
+        .join(cities, "city_id")
+        .join(departments, "department_id")
+        .join(clinics, "clinic_id")
+        .join(doctors, "doctor_id")
+        .join(patients, "patient_id")
     )
     return joined.select(*STAR_COLUMNS)
 

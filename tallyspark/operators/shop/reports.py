@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.ids import number_rows
-from tallyspark.functions.joins import small_side
 from tallyspark.functions.numeric import round_ratio
 from tallyspark.sources.shop import Shop
 
@@ -74,7 +73,7 @@ def category_revenue(shop: Shop) -> DataFrame:
     """Per product category: distinct orders with a line in it and line revenue."""
     per_order = (
         _line_facts(shop)
-        .join(small_side(shop.products.select("product_id", "category")), "product_id")
+        .join(shop.products.select("product_id", "category"), "product_id")
         .groupBy("category", "order_id")
         .agg(F.sum("line_total").alias("rev"))
     )
@@ -271,7 +270,7 @@ def order_receipts(shop: Shop) -> DataFrame:
     return (
         _line_facts(shop)
         .join(orders, "order_id")
-        .join(small_side(shop.products.select("product_id", "product_name", "category")), "product_id")
+        .join(shop.products.select("product_id", "product_name", "category"), "product_id")
         .select(
             "item_id", "customer", "order_id", "order_date", "status", "product_name", "category",
             "quantity", "unit_price", F.col("line_total").cast(T.DecimalType(21, 2)).alias("line_total"),
@@ -349,7 +348,7 @@ def customer_baskets(shop: Shop, since: dt.date | str = "2025-01-01") -> DataFra
     the distinct count a plain count and keeps the final shuffle small.
     """
     orders = _delivered(shop).filter(F.col("order_date") >= _as_date(since)).select("order_id", "customer_id")
-    products = small_side(shop.products.select("product_id"))
+    products = shop.products.select("product_id")
     per_product = (
         _line_facts(shop)
         .join(products, "product_id", "left_semi")
@@ -438,7 +437,7 @@ def category_monthly_revenue(shop: Shop) -> DataFrame:
     """
     lines = (
         _line_facts(shop)
-        .join(small_side(shop.products.select("product_id", "category")), "product_id")
+        .join(shop.products.select("product_id", "category"), "product_id")
         .groupBy("order_id", "category")
         .agg(F.sum("quantity").alias("qty"), F.sum("line_total").alias("rev"))
     )

@@ -26,7 +26,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.joins import small_side
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
         .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1).select(column)
     )
-    return df.join(small_side(repeated), column, "left_semi").select(
+    return df.join(repeated, column, "left_semi").select(
         _key(df).alias("key"), F.lit(f"unique:{column}").alias("rule")
     )
 
@@ -90,7 +89,7 @@ def foreign_key_failures(df: DataFrame, column: str, parent: DataFrame, parent_c
     dangling = values.join(
         parent.select(F.col(parent_column).alias(column)), column, "left_anti"
     )
-    return df.join(small_side(dangling), column, "left_semi").select(
+    return df.join(dangling, column, "left_semi").select(
         _key(df).alias("key"), F.lit(f"foreign_key:{column}").alias("rule")
     )
 
