@@ -33,6 +33,7 @@ from tallyspark.sources.schemas import SENIORITY_LEVELS
 # Experience (years) and popularity given to a newly registered doctor by seniority.
 SENIORITY_DEFAULTS = {"Junior": (2, 68.0), "Mid-level": (6, 79.0), "Senior": (12, 91.0)}
 MIN_DOCTOR_FEE = 500.0
+FORMS = ("patient", "doctor", "booking", "existing_booking")
 PEAK_HOURS = (10, 11, 15, 16)
 PATIENT_EMAIL_DOMAIN = "patients.example"
 NEW_PATIENT_BIRTH_DATE = dt.date(1990, 1, 1)
@@ -48,6 +49,7 @@ class IntakeTargets:
     patients: DataFrame
     doctors: DataFrame
     clinics: DataFrame
+    departments: DataFrame
     cities: DataFrame
     appointments: DataFrame
 
@@ -89,7 +91,7 @@ def _doctor_outcomes(req: DataFrame, targets: IntakeTargets) -> DataFrame:
     fee = F.col("consultation_fee")
     reason = (
         F.when(is_blank("doctor_name"), "blank name")
-        .when(fee.isNull() | (fee < MIN_DOCTOR_FEE), "fee below minimum")
+        .when(fee.isNull() | (fee < MIN_DOCTOR_FEE), "low fee")
         .when(~F.coalesce(F.col("seniority_level").isin(*SENIORITY_LEVELS), F.lit(False)), "unknown seniority")
     )
     forms = forms.withColumn("reason", reason)
@@ -115,31 +117,47 @@ def _doctor_outcomes(req: DataFrame, targets: IntakeTargets) -> DataFrame:
 
 
 def _doctor_lookup(targets: IntakeTargets, doctors_made: DataFrame) -> DataFrame:
-    """Existing and newly registered doctors with the request that created them (NULL if existing)."""
+    """Fees of existing and newly registered doctors with the request that created them (NULL if existing)."""
     existing = targets.doctors.select(
-        "doctor_id", "clinic_id", "department_id", "consultation_fee", F.lit(None).cast("long").alias("created_by")
+        "doctor_id", F.col("consultation_fee").alias("doctor_fee"), F.lit(None).cast("long").alias("created_by")
     )
     made = doctors_made.filter(F.col("reason").isNull()).select(
-        F.col("new_doctor_id").alias("doctor_id"), "clinic_id", "department_id", "consultation_fee",
+        F.col("new_doctor_id").alias("doctor_id"), F.col("consultation_fee").alias("doctor_fee"),
         F.col("request_id").alias("created_by"),
     )
-    clinics = targets.clinics.select("clinic_id", F.col("city_id").alias("doctor_city_id"))
-    return existing.unionByName(made).join(clinics, "clinic_id", "left").select(
-        "doctor_id",
-        F.col("clinic_id").alias("doctor_clinic_id"),
-        F.col("department_id").alias("doctor_department_id"),
-        F.col("consultation_fee").alias("doctor_fee"),
-        "doctor_city_id",
-        "created_by",
+    return existing.unionByName(made).withColumn("_doctor_found", F.lit(True))
+
+
+def _with_references(bookings: DataFrame, doctors: DataFrame, targets: IntakeTargets) -> DataFrame:
+    """Look up the doctor, clinic, department and city a booking form names.
+
+    A doctor counts only if they existed or were registered by an earlier form.
+    """
+    clinics = targets.clinics.select(
+        "clinic_id", F.col("city_id").alias("_clinic_city"), F.lit(True).alias("_clinic_found")
+    )
+    departments = targets.departments.select("department_id").distinct().withColumn("_department_found", F.lit(True))
+    cities = targets.cities.select("city_id").distinct().withColumn("_city_found", F.lit(True))
+    earlier = F.col("created_by").isNull() | (F.col("created_by") < F.col("request_id"))
+    return (
+        bookings.join(doctors, "doctor_id", "left")
+        .withColumn("_doctor_known", F.col("_doctor_found").isNotNull() & earlier)
+        .join(clinics, "clinic_id", "left")
+        .join(departments, "department_id", "left")
+        .join(cities, "city_id", "left")
     )
 
 
-def _with_doctor(bookings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Attach the booked doctor, known only if it existed or was registered by an earlier form."""
-    joined = bookings.join(lookup, "doctor_id", "left")
-    known = F.col("doctor_clinic_id").isNotNull() | F.col("created_by").isNotNull()
-    visible = F.col("created_by").isNull() | (F.col("created_by") < F.col("request_id"))
-    return joined.withColumn("_doctor_known", F.coalesce(known & visible, F.lit(False)))
+def _booking_reason(earlier: Column) -> Column:
+    """Reason to refuse a booking's clinic, department or time; ``earlier`` holds the reasons that go first."""
+    hour = F.col("appointment_hour")
+    bad_time = F.col("scheduled_date").isNull() | hour.isNull() | ~hour.between(0, 23)
+    return F.coalesce(
+        earlier,
+        F.when(F.col("_clinic_found").isNull(), "unknown clinic")
+        .when(F.col("_department_found").isNull(), "unknown department")
+        .when(bad_time, "bad time"),
+    )
 
 
 # --- the whole batch ---------------------------------------------------------------
@@ -165,14 +183,12 @@ def intake_outcomes(
     )
 
     # Bookings by name and city.
-    city_ids = targets.cities.select("city_id").distinct().withColumn("_city_ok", F.lit(True))
-    bookings = _with_doctor(req.filter(F.col("form") == "booking"), lookup).join(city_ids, "city_id", "left")
-    bookings = bookings.withColumn(
-        "reason",
+    bookings = _with_references(req.filter(F.col("form") == "booking"), lookup, targets)
+    bookings = bookings.withColumn("reason", _booking_reason(
         F.when(F.col("_blank"), "blank name")
         .when(~F.col("_doctor_known"), "unknown doctor")
-        .when(F.col("_city_ok").isNull(), "unknown city"),
-    )
+        .when(F.col("_city_found").isNull(), "unknown city")
+    ))
 
     # Who creates a patient: every accepted patient form (or, when resolving,
     # the first form of a new key), and an accepted booking that is the first
@@ -243,7 +259,7 @@ def intake_outcomes(
         F.min("_by").alias("_name_first_by"), F.min_by("patient_id", "_by").alias("_name_new_id")
     )
     ebook = (
-        _with_doctor(req.filter(F.col("form") == "existing_booking"), lookup)
+        _with_references(req.filter(F.col("form") == "existing_booking"), lookup, targets)
         .join(by_name_existing, "patient_name", "left")
         .join(by_name_new, "patient_name", "left")
     )
@@ -251,20 +267,22 @@ def intake_outcomes(
         F.col("_name_found"),
         F.when(F.col("_name_first_by") < F.col("request_id"), F.col("_name_new_id")),
     )
-    ebook = ebook.withColumn("_resolved", match).withColumn(
-        "reason",
-        F.when(F.col("_resolved").isNull(), "unknown patient").when(~F.col("_doctor_known"), "unknown doctor"),
-    )
+    ebook = ebook.withColumn("_resolved", match).withColumn("reason", _booking_reason(
+        F.when(F.col("_resolved").isNull(), "unknown patient").when(~F.col("_doctor_known"), "unknown doctor")
+    ))
 
     # All bookings together: appointment ids and returning status.
     booked_cols = [
-        "request_id", "form", "reason", "_resolved", "doctor_id", "doctor_clinic_id", "doctor_department_id",
-        "doctor_city_id", "doctor_fee", "scheduled_date", "appointment_hour", "is_returning",
+        "request_id", "form", "reason", "_resolved", "doctor_id", "clinic_id", "department_id",
+        "_city", "doctor_fee", "scheduled_date", "appointment_hour", "is_returning",
     ]
     resolved_bookings = bookings.join(
         events.select("request_id", "_resolved", F.col("_created_id").alias("_booking_created")), "request_id", "left"
     )
-    all_bookings = resolved_bookings.select(*booked_cols).unionByName(ebook.select(*booked_cols))
+    # A booking by name is for the city on the form, one of an existing patient for the clinic's city.
+    all_bookings = resolved_bookings.withColumn("_city", F.col("city_id")).select(*booked_cols).unionByName(
+        ebook.withColumn("_city", F.col("_clinic_city")).select(*booked_cols)
+    )
     accepted = all_bookings.filter(F.col("reason").isNull())
     appointment_ids = assign_ids(
         accepted.select("request_id"), targets.appointments, "appointment_id", ["request_id"]
@@ -308,9 +326,9 @@ def intake_outcomes(
         keep(F.col("appointment_id")).alias("appointment_id"),
         keep(F.col("_resolved")).alias("patient_id"),
         keep(F.col("doctor_id")).alias("doctor_id"),
-        keep(F.col("doctor_clinic_id")).alias("clinic_id"),
-        keep(F.col("doctor_department_id")).alias("department_id"),
-        keep(F.col("doctor_city_id")).alias("city_id"),
+        keep(F.col("clinic_id")).alias("clinic_id"),
+        keep(F.col("department_id")).alias("department_id"),
+        keep(F.col("_city")).alias("city_id"),
         keep(d.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), h)).alias("appointment_scheduled_at"),
         keep(_ts(now)).alias("appointment_booked_at"),
         keep(d).alias("appointment_date"),
@@ -358,8 +376,13 @@ def intake_outcomes(
         F.when(F.col("reason").isNull(), today).alias("join_date"),
     )
 
-    out = booking_rows.unionByName(patient_rows, allowMissingColumns=True).unionByName(
-        doctor_rows, allowMissingColumns=True
+    unknown = req.filter(~F.coalesce(F.col("form").isin(*FORMS), F.lit(False))).select(
+        "request_id", "form", F.lit("unknown form").alias("reason")
+    )
+    out = (
+        booking_rows.unionByName(patient_rows, allowMissingColumns=True)
+        .unionByName(doctor_rows, allowMissingColumns=True)
+        .unionByName(unknown, allowMissingColumns=True)
     )
     # Which booking created a patient (for resolution reports).
     out = out.join(
@@ -380,30 +403,34 @@ BOOKING_COLUMNS = (
 )
 
 
-def _only(requests: DataFrame, *forms: str) -> DataFrame:
-    return requests.filter(F.col("form").isin(*forms))
+def only_form(requests: DataFrame, form: str) -> DataFrame:
+    """The requests of one form."""
+    return requests.filter(F.col("form") == form)
 
 
-def register_patients(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
-    """Patient forms as new patients with derived email, phone and segment; blank names refused."""
-    out, _ = intake_outcomes(_only(requests, "patient"), targets, now)
-    return out.select(
+def registered_patients(outcomes: DataFrame) -> DataFrame:
+    """What became of the patient forms."""
+    return outcomes.select(
         "request_id", "accepted", "reason", F.col("new_patient_id").alias("patient_id"),
         F.col("new_patient_name").alias("patient_name"), "email", "phone", "patient_segment",
         F.col("new_patient_city_id").alias("city_id"), "registered_on",
     ).orderBy("request_id")
 
 
+def register_patients(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
+    """Patient forms as new patients with derived email, phone and segment; blank names refused."""
+    return registered_patients(intake_outcomes(only_form(requests, "patient"), targets, now)[0])
+
+
 def assign_request_ids(requests: DataFrame, patients: DataFrame) -> DataFrame:
     """Consecutive patient ids for accepted patient forms, in arrival order."""
     forms = requests.filter((F.col("form") == "patient") & ~is_blank("patient_name")).select("request_id")
     return assign_ids(forms, patients, "patient_id", ["request_id"], name="new_id").orderBy("request_id")
 
 
-def register_doctors(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
-    """Doctor forms as new doctors with seniority-derived experience and popularity."""
-    out, _ = intake_outcomes(_only(requests, "doctor"), targets, now)
-    return out.select(
+def registered_doctors(outcomes: DataFrame) -> DataFrame:
+    """What became of the doctor forms."""
+    return outcomes.select(
         "request_id", "accepted", "reason", F.col("new_doctor_id").alias("doctor_id"),
         F.col("new_doctor_name").alias("doctor_name"), F.col("new_doctor_clinic_id").alias("clinic_id"),
         F.col("new_doctor_department_id").alias("department_id"), "seniority_level", "years_experience",
@@ -411,40 +438,60 @@ def register_doctors(requests: DataFrame, targets: IntakeTargets, now: dt.dateti
     ).orderBy("request_id")
 
 
-def resolve_patients(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
-    """Find or create a patient per named request by (trimmed lower-case name, city)."""
-    forms = requests.filter(F.col("form").isin("patient", "booking") & F.col("city_id").isNotNull())
-    # Resolution looks at names and cities only: present every form as a patient form.
-    as_patients = forms.withColumn("form", F.lit("patient"))
-    out, _ = intake_outcomes(as_patients, targets, now, resolve_patient_forms=True)
-    return out.select(
+def register_doctors(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
+    """Doctor forms as new doctors with seniority-derived experience and popularity."""
+    return registered_doctors(intake_outcomes(only_form(requests, "doctor"), targets, now)[0])
+
+
+def named_requests(requests: DataFrame) -> DataFrame:
+    """Forms that name a patient and a city, as patient forms: resolution looks at nothing else."""
+    return requests.filter(F.col("form").isin("patient", "booking") & F.col("city_id").isNotNull()).withColumns(
+        {"form": F.lit("patient"), "is_returning": F.lit(None).cast("boolean")}
+    )
+
+
+def resolved_patients(outcomes: DataFrame) -> DataFrame:
+    """The patient found or created for each named request."""
+    return outcomes.select(
         "request_id", "accepted",
         F.col("resolved_patient_id").alias("patient_id"),
         F.when(F.col("accepted"), F.col("key_was_new")).alias("created"),
     ).orderBy("request_id")
 
 
+def resolve_patients(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
+    """Find or create a patient per named request by (trimmed lower-case name, city)."""
+    return resolved_patients(intake_outcomes(named_requests(requests), targets, now, resolve_patient_forms=True)[0])
+
+
+def booked(outcomes: DataFrame) -> DataFrame:
+    """What became of the booking forms."""
+    return outcomes.select(*BOOKING_COLUMNS).orderBy("request_id")
+
+
 def book_by_name(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
-    """Bookings for named patients: resolve or create the patient, check doctor and city."""
-    out, _ = intake_outcomes(_only(requests, "booking"), targets, now)
-    return out.select(*BOOKING_COLUMNS).orderBy("request_id")
+    """Bookings for named patients: resolve or create the patient, check everything the form names."""
+    return booked(intake_outcomes(only_form(requests, "booking"), targets, now)[0])
 
 
 def book_existing(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
     """Bookings for patients found by exact name; Returning when they have any earlier visit."""
-    out, _ = intake_outcomes(_only(requests, "existing_booking"), targets, now)
-    return out.select(*BOOKING_COLUMNS).orderBy("request_id")
+    return booked(intake_outcomes(only_form(requests, "existing_booking"), targets, now)[0])
 
 
-def process_intake_batch(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
-    """Every form of the batch, applied as if one at a time in request_id order."""
-    out, _ = intake_outcomes(_only(requests, "patient", "doctor", "booking", "existing_booking"), targets, now)
-    return out.select(
+def batch_report(outcomes: DataFrame) -> DataFrame:
+    """One row per request: accepted or not, and the id it created."""
+    return outcomes.select(
         "request_id", "form", "accepted", "reason", "entity_id",
         F.when(F.col("form").isin("booking", "existing_booking"), F.col("patient_id")).alias("patient_id"),
     ).orderBy("request_id")
 
 
+def process_intake_batch(requests: DataFrame, targets: IntakeTargets, now: dt.datetime | str) -> DataFrame:
+    """Every form of the batch, applied as if one at a time in request_id order."""
+    return batch_report(intake_outcomes(requests, targets, now)[0])
+
+
 def eligible_doctors(requests: DataFrame, doctors: DataFrame) -> DataFrame:
     """Doctors a booking may choose: same clinic and department, else every doctor of the clinic.
 

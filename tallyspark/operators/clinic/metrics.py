@@ -302,9 +302,8 @@ def patient_summary_of(rows: DataFrame, patients: DataFrame, today: dt.date | st
         F.count(F.lit(1)).alias("total_appointments"),
     )
     people = patients.select("patient_id", "patient_name", "date_of_birth", "birth_text")
-    age = F.coalesce(
-        F.floor(F.datediff(_today(today), F.col("date_of_birth")) / F.lit(365.25)).cast("int"), F.lit(0)
-    )
+    # The cast cuts towards zero, so a birth date just after ``today`` gives 0.
+    age = F.coalesce((F.datediff(_today(today), F.col("date_of_birth")) / F.lit(365.25)).cast("int"), F.lit(0))
     risky = (F.col("no_show_count") >= 2) | (F.col("no_show_count") * 100 >= F.col("total_appointments") * 34)
     return (
         per_patient.join(people, "patient_id")

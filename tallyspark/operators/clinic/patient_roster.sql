@@ -36,7 +36,7 @@ WITH parsed AS (
 SELECT g.patient_id, p.patient_name, p.date_of_birth, g.last_appointment,
        CAST(g.new_visits AS BIGINT) AS new_visits, CAST(g.returning_visits AS BIGINT) AS returning_visits,
        CAST(g.no_show_count AS BIGINT) AS no_show_count, g.total_appointments,
-       CAST(COALESCE(floor(date_diff('day',
+       CAST(COALESCE(trunc(date_diff('day',
             CASE WHEN regexp_full_match(p.date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(p.date_of_birth AS DATE) END,
             DATE '2026-01-01') / 365.25), 0) AS INTEGER) AS age,
        CASE WHEN g.returning_visits > 0 THEN 'Returning' ELSE 'New' END AS patient_type_label,

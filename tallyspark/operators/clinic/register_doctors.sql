@@ -3,7 +3,7 @@ WITH f AS (
   SELECT *, regexp_replace(doctor_name, '^[ \t]+|[ \t]+$', '', 'g') AS name FROM intake_requests WHERE form = 'doctor'
 ), a AS (
   SELECT *, CASE WHEN COALESCE(name, '') = '' THEN 'blank name'
-                 WHEN consultation_fee IS NULL OR consultation_fee < 500 THEN 'fee below minimum'
+                 WHEN consultation_fee IS NULL OR consultation_fee < 500 THEN 'low fee'
                  WHEN seniority_level IS NULL OR seniority_level NOT IN ('Junior', 'Mid-level', 'Senior') THEN 'unknown seniority'
             END AS reason
   FROM f

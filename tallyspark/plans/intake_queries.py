@@ -1,12 +1,20 @@
-"""Intake queries over a table location: one batch of forms against the current tables."""
+"""Intake queries over a table location: one batch of forms against the current tables.
+
+Each query that adds rows runs the intake job, which appends the accepted
+rows and the quarantine to a fresh table folder below the shared checkpoint
+folder, and reports from the outcome stored there.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators.clinic import intake
+from tallyspark.plans import jobs
+from tallyspark.plans.table_queries import scratch_store
 from tallyspark.sources.tables import read_table
 
 # The moment the batch is applied when a query is run without one.
@@ -19,6 +27,7 @@ def targets_at(spark: SparkSession, location: str) -> intake.IntakeTargets:
         patients=read_table(spark, location, "patients"),
         doctors=read_table(spark, location, "doctors"),
         clinics=read_table(spark, location, "clinics"),
+        departments=read_table(spark, location, "departments"),
         cities=read_table(spark, location, "cities"),
         appointments=read_table(spark, location, "appointments"),
     )
@@ -28,33 +37,58 @@ def _requests(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "intake_requests")
 
 
+def _stored_outcomes(spark: SparkSession, location: str, form: str) -> DataFrame:
+    """Outcomes of a batch with the requests of one form."""
+    requests = intake.only_form(_requests(spark, location), form)
+    return jobs.process_intake_job(spark, location, scratch_store(spark), DEFAULT_NOW, form, requests)
+
+
 def assign_request_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Ids that the accepted patient forms will get."""
     return intake.assign_request_ids(_requests(spark, location), read_table(spark, location, "patients"))
 
 
 def register_patients(spark: SparkSession, location: str) -> DataFrame:
-    return intake.register_patients(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+    """Append the patients of the patient forms."""
+    return intake.registered_patients(_stored_outcomes(spark, location, "patient"))
 
 
 def register_doctors(spark: SparkSession, location: str) -> DataFrame:
-    return intake.register_doctors(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+    """Append the doctors of the doctor forms."""
+    return intake.registered_doctors(_stored_outcomes(spark, location, "doctor"))
 
 
 def resolve_patients(spark: SparkSession, location: str) -> DataFrame:
-    return intake.resolve_patients(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+    """Find the patient of each named request; append those that are missing."""
+    requests = intake.named_requests(_requests(spark, location))
+    return intake.resolved_patients(jobs.process_intake_job(
+        spark, location, scratch_store(spark), DEFAULT_NOW, "names", requests, resolve_patient_forms=True
+    ))
 
 
 def book_by_name(spark: SparkSession, location: str) -> DataFrame:
-    return intake.book_by_name(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+    """Append the appointments, and the missing patients, of bookings by name and city."""
+    return intake.booked(_stored_outcomes(spark, location, "booking"))
 
 
 def book_existing(spark: SparkSession, location: str) -> DataFrame:
-    return intake.book_existing(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+    """Append the appointments of bookings for existing patients."""
+    return intake.booked(_stored_outcomes(spark, location, "existing_booking"))
 
 
 def eligible_doctors(spark: SparkSession, location: str) -> DataFrame:
+    """Doctors that each booking request may choose."""
     return intake.eligible_doctors(_requests(spark, location), read_table(spark, location, "doctors"))
 
 
 def process_intake_batch(spark: SparkSession, location: str) -> DataFrame:
-    return intake.process_intake_batch(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+    """Apply all forms in arrival order; append what they create and quarantine the rest."""
+    return intake.batch_report(jobs.process_intake_job(spark, location, scratch_store(spark), DEFAULT_NOW, "all"))
+
+
+def intake_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """The rejected forms of the whole batch with the first reason that applies, for correction."""
+    store = scratch_store(spark)
+    jobs.process_intake_job(spark, location, store, DEFAULT_NOW, "all")
+    name = F.when(F.col("form") == "doctor", F.col("doctor_name")).otherwise(F.col("patient_name"))
+    return store.read_stored(spark, "intake_quarantine").select("request_id", "form", name.alias("name"), "reason")

@@ -182,38 +182,58 @@ def process_intake_job(
     now: dt.datetime | str,
     batch: str,
     requests: DataFrame | None = None,
+    resolve_patient_forms: bool = False,
 ) -> DataFrame:
-    """Apply one batch of forms: stage its outcome, then append accepted rows and quarantine rejects.
-
-    The outcome is staged first (committed under ``batch``); publishing reads
-    the staged rows, and every append is keyed by ``batch``. A restart after a
-    stop reuses the staged outcome, so it neither skips nor repeats a form, and
-    re-running a published batch adds nothing. Ids continue after the base
-    tables and every batch appended before this one. ``requests`` defaults to
-    the intake_requests table at ``location``.
+    """Apply one batch of forms: append accepted rows, quarantine rejects, return every request's outcome.
+
+    The outcome is stored first, and its commit decides the batch's ids.
+    Publishing reads the stored rows, and every append is keyed by ``batch``.
+    So a restart after a stop neither skips nor repeats a form, and running a
+    published batch again adds nothing. A batch that stopped before it was
+    published is published before another one takes ids, which continue after
+    the base tables and all earlier batches. ``requests`` defaults to the
+    intake_requests table at ``location``. One batch runs at a time.
     """
-    if requests is None:
-        requests = read_table(spark, location, "intake_requests")
+    staged = store.batches(spark, "intake_outcomes")
+    published = set(store.batches(spark, "intake_quarantine"))
+    for earlier in staged:
+        if earlier not in published:
+            _publish_intake(spark, store, earlier)
+    if batch not in staged:
+        if requests is None:
+            requests = read_table(spark, location, "intake_requests")
+        targets = _intake_targets(spark, location, store)
+        outcome, new_patients = intake.intake_outcomes(requests, targets, now, resolve_patient_forms)
+        outcome = outcome.checkpoint()
+        reasons = outcome.filter(~F.col("accepted")).select("request_id", "reason")
+        store.overwrite(spark, f"intake_new_patients_{batch}", new_patients)
+        store.overwrite(spark, f"intake_rejected_{batch}", requests.join(reasons, "request_id"))
+        store.append(spark, "intake_outcomes", outcome, batch)
+        _publish_intake(spark, store, batch)
+    return store.read_batch(spark, "intake_outcomes", batch)
+
+
+def _intake_targets(spark: SparkSession, location: str, store: TableStore) -> intake.IntakeTargets:
+    """The tables a batch adds to: their base rows plus every row earlier batches appended."""
     def current(name: str, keys: list[str]) -> DataFrame:
-        """Rows of the base table plus every row earlier batches appended to it."""
         base = read_table(spark, location, name).select(*keys)
         if not store.exists(spark, name):
             return base
         return base.unionByName(store.read_stored(spark, name).select(*keys))
 
-    targets = intake.IntakeTargets(
+    return intake.IntakeTargets(
         patients=current("patients", ["patient_id", "patient_name", "city_id"]),
-        doctors=current("doctors", ["doctor_id", "clinic_id", "department_id", "consultation_fee"]),
+        doctors=current("doctors", ["doctor_id", "consultation_fee"]),
         clinics=read_table(spark, location, "clinics"),
+        departments=read_table(spark, location, "departments"),
         cities=read_table(spark, location, "cities"),
         appointments=current("appointments", ["appointment_id", "patient_id"]),
     )
-    staged_name = f"intake_outcomes_{batch}"
-    if not store.exists(spark, staged_name):
-        outcome, new_patients = intake.intake_outcomes(requests, targets, now)
-        store.overwrite(spark, staged_name, outcome)
-        store.overwrite(spark, f"intake_new_patients_{batch}", new_patients)
-    outcome = store.read_stored(spark, staged_name)
+
+
+def _publish_intake(spark: SparkSession, store: TableStore, batch: str) -> None:
+    """Append the stored outcome of ``batch`` to the target tables; the quarantine comes last."""
+    outcome = store.read_batch(spark, "intake_outcomes", batch)
     new_patients = store.read_stored(spark, f"intake_new_patients_{batch}")
     ok = F.col("accepted")
     # Patients keep birth dates as 'yyyy-MM-dd' text, like the patients extract.
@@ -234,9 +254,4 @@ def process_intake_job(
         F.lit(0.0).alias("consultation_duration_minutes"), F.lit(None).cast("double").alias("satisfaction_score"),
         "no_show_risk_score", "is_peak_slot",
     ), batch)
-    store.append(spark, "intake_quarantine", outcome.filter(~ok).select("request_id", "form", "reason"), batch)
-    return outcome.select(
-        "request_id", "form", "accepted", "reason", "entity_id",
-        F.when(F.col("form").isin("booking", "existing_booking"), F.col("patient_id")).alias("patient_id"),
-    )
-
+    store.append(spark, "intake_quarantine", store.read_stored(spark, f"intake_rejected_{batch}"), batch)

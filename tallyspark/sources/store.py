@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-# Commit state this process has read or written, per (root, table). Only a
-# table's writer changes its commits, so the cached state stays current for
-# jobs that write their own tables; a new process re-reads the records.
+# Commit state this process has read or written, per (root, table), so that a
+# job reads back its own tables without listing their commits again. Writers
+# always read the records afresh: another process may have committed since.
 _known: dict[tuple[str, str], tuple[int | None, list[str]]] = {}
 
 _COMMIT_SCHEMA = T.StructType([
@@ -54,7 +54,9 @@ class TableStore:
         path = os.path.join(self._table(name), "commits")
         try:
             return spark.read.schema(_COMMIT_SCHEMA).json(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def _live(self, spark: SparkSession, name: str) -> tuple[int | None, list[str]]:
@@ -64,6 +66,11 @@ class TableStore:
             _known[key] = self._read_live(spark, name)
         return _known[key]
 
+    def _refreshed(self, spark: SparkSession, name: str) -> tuple[int | None, list[str]]:
+        """Like ``_live``, from the records as they are now."""
+        _known.pop((self.root, name), None)
+        return self._live(spark, name)
+
     def _read_live(self, spark: SparkSession, name: str) -> tuple[int | None, list[str]]:
         records = self.commits(spark, name)
         newest = records.agg(F.max("g")).scalar()
@@ -75,6 +82,17 @@ class TableStore:
     def exists(self, spark: SparkSession, name: str) -> bool:
         return self._live(spark, name)[0] is not None
 
+    def batches(self, spark: SparkSession, name: str) -> list[str]:
+        """Ids of the batches committed to ``name`` since its last overwrite."""
+        return self._refreshed(spark, name)[1]
+
+    def read_batch(self, spark: SparkSession, name: str, batch: str) -> DataFrame:
+        """Rows that batch ``batch`` added to ``name``."""
+        generation, batches = self._live(spark, name)
+        if batch not in batches:
+            raise ValueError(f"table {name} has no committed batch {batch}")
+        return spark.read.parquet(os.path.join(self._table(name), "data", f"g={generation}", f"b={batch}"))
+
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         """Current rows of ``name`` (empty with ``schema`` when never written)."""
         generation, batches = self._live(spark, name)
@@ -105,7 +123,7 @@ class TableStore:
 
     def overwrite(self, spark: SparkSession, name: str, df: DataFrame) -> int:
         """Replace the table's rows atomically; returns the number of rows written."""
-        generation, _ = self._live(spark, name)
+        generation, _ = self._refreshed(spark, name)
         nxt = 0 if generation is None else generation + 1
         return self._commit(spark, name, nxt, "initial", df)
 
@@ -114,7 +132,7 @@ class TableStore:
 
         Returns the number of rows this call added (0 when skipped).
         """
-        generation, batches = self._live(spark, name)
+        generation, batches = self._refreshed(spark, name)
         batch = batch or uuid.uuid4().hex
         if generation is None:
             generation = 0

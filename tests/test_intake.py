@@ -41,6 +41,19 @@ def simulate(location: str, forms=("patient", "doctor", "booking", "existing_boo
                for r in read("doctors").itertuples()}
     clinic_city = {int(r.clinic_id): int(r.city_id) for r in read("clinics").itertuples()}
     cities = {int(c) for c in read("cities").city_id}
+    departments = {int(d) for d in read("departments").department_id}
+
+    def place_or_time(r):
+        """Reason to refuse the clinic, department or time of a booking."""
+        clinic, department, hour = _none(r.clinic_id), _none(r.department_id), _none(r.appointment_hour)
+        if clinic is None or int(clinic) not in clinic_city:
+            return "unknown clinic"
+        if department is None or int(department) not in departments:
+            return "unknown department"
+        if _none(r.scheduled_date) is None or hour is None or not 0 <= hour <= 23:
+            return "bad time"
+        return None
+
     appts = read("appointments")
     seen = {int(p) for p in appts.patient_id}
     next_patient = max(p[0] for p in patients) if patients else 0
@@ -68,7 +81,7 @@ def simulate(location: str, forms=("patient", "doctor", "booking", "existing_boo
             if not _strip(_none(r.doctor_name)):
                 reason = "blank name"
             elif fee is None or fee < 500:
-                reason = "fee below minimum"
+                reason = "low fee"
             elif _none(r.seniority_level) not in SENIORITY:
                 reason = "unknown seniority"
             if reason:
@@ -90,6 +103,8 @@ def simulate(location: str, forms=("patient", "doctor", "booking", "existing_boo
                     reason = "unknown doctor"
                 elif city is None or int(city) not in cities:
                     reason = "unknown city"
+                else:
+                    reason = place_or_time(r)
                 if reason:
                     out[rid] = dict(form=form, accepted=False, reason=reason, entity_id=None, patient_id=None)
                     continue
@@ -111,6 +126,8 @@ def simulate(location: str, forms=("patient", "doctor", "booking", "existing_boo
                     reason = "unknown patient"
                 elif doc not in doctors:
                     reason = "unknown doctor"
+                else:
+                    reason = place_or_time(r)
                 if reason:
                     out[rid] = dict(form=form, accepted=False, reason=reason, entity_id=None, patient_id=None)
                     continue
@@ -119,10 +136,11 @@ def simulate(location: str, forms=("patient", "doctor", "booking", "existing_boo
                 risk = 0.08 if ptype == "Returning" else 0.12
             next_appt += 1
             seen.add(pid)
-            clinic, dept, fee = doctors[doc]
+            clinic = int(r.clinic_id)
             out[rid] = dict(form=form, accepted=True, reason=None, entity_id=next_appt, patient_id=pid,
-                            patient_type=ptype, risk=risk, fee=fee, clinic_id=clinic, department_id=dept,
-                            city_id=clinic_city.get(clinic))
+                            patient_type=ptype, risk=risk, fee=doctors[doc][2], clinic_id=clinic,
+                            department_id=int(r.department_id),
+                            city_id=int(r.city_id) if form == "booking" else clinic_city[clinic])
     return out
 
 
@@ -154,6 +172,7 @@ def test_bookings_alone_match_simulation(spark, sf001, form, fn):
             assert row.appointment_id == e["entity_id"] and row.patient_id == e["patient_id"]
             assert row.patient_type == e["patient_type"] and row.no_show_risk_score == e["risk"]
             assert row.consultation_fee == e["fee"] and row.city_id == e["city_id"]
+            assert row.clinic_id == e["clinic_id"] and row.department_id == e["department_id"]
             assert row.appointment_status == "Scheduled"
             assert row.lead_days == max((row.appointment_date - DEFAULT_NOW.date()).days, 0)
             assert row.is_peak_slot == (1 if row.appointment_hour in (10, 11, 15, 16) else 0)
@@ -195,6 +214,11 @@ def test_small_batch_edge_cases(spark):
         (6, "doctor", t, None, None, None, "Dr. New", "Junior", 400.0, 1, 1, None, None, None),
         (7, "doctor", t, None, None, None, "Dr. New", "Senior", 900.0, 1, 1, None, None, None),
         (8, "existing_booking", t, "Ada  Lane", None, None, None, None, None, 1, 1, 11, d, 12),
+        (9, "booking", t, "Zed", 1, None, None, None, None, 2, 1, 10, d, 12),
+        (10, "booking", t, "Zed", 1, None, None, None, None, 1, None, 10, d, 12),
+        (11, "existing_booking", t, "Zed", None, None, None, None, None, 1, 1, 10, d, 24),
+        (12, "booking", t, "Zed", 1, None, None, None, None, 1, 1, 10, None, 12),
+        (13, "complaint", t, "Zed", 1, None, None, None, None, None, None, None, None, None),
     ]
     requests = spark.createDataFrame(rows, schema)
     targets = intake.IntakeTargets(
@@ -202,6 +226,7 @@ def test_small_batch_edge_cases(spark):
         doctors=spark.createDataFrame([(10, 1, 1, 1500.0)],
                                       "doctor_id long, clinic_id long, department_id long, consultation_fee double"),
         clinics=spark.createDataFrame([(1, 1)], "clinic_id long, city_id long"),
+        departments=spark.createDataFrame([(1,)], "department_id long"),
         cities=spark.createDataFrame([(1,)], "city_id long"),
         appointments=spark.createDataFrame([], "appointment_id long, patient_id long"),
     )
@@ -211,9 +236,12 @@ def test_small_batch_edge_cases(spark):
     assert (out[3].accepted, out[3].reason) == (False, "blank name")
     assert (out[4].accepted, out[4].reason) == (False, "unknown doctor")
     assert (out[5].accepted, out[5].patient_id, out[5].entity_id) == (True, 6, 3)
-    assert (out[6].accepted, out[6].reason) == (False, "fee below minimum")
+    assert (out[6].accepted, out[6].reason) == (False, "low fee")
     assert (out[7].accepted, out[7].entity_id) == (True, 11)
     assert (out[8].accepted, out[8].entity_id) == (True, 4)
+    assert [out[i].reason for i in (9, 10, 11, 12, 13)] == [
+        "unknown clinic", "unknown department", "bad time", "bad time", "unknown form"
+    ]
     existing = {r.request_id: r for r in intake.book_existing(requests, targets, DEFAULT_NOW).collect()}
     # Alone, existing bookings cannot see patients created by the name bookings.
     assert existing[5].reason == "unknown patient"

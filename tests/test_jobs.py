@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallyspark.operators.clinic import metrics
 from tallyspark.operators.clinic.star import Slice
 from tallyspark.operators.shop import reports
@@ -70,3 +73,37 @@ def test_second_batch_continues_the_ids(spark, sf001, scratch_dir):
     for r in one + two:
         w = whole[r.request_id]
         assert (r.accepted, r.reason, r.entity_id, r.patient_id) == (w.accepted, w.reason, w.entity_id, w.patient_id)
+
+
+class StoppingStore(TableStore):
+    """A store whose process stops just before it appends to ``table``."""
+
+    table = ""
+
+    def append(self, spark, name, df, batch=None):
+        if name == self.table:
+            raise KeyboardInterrupt(name)
+        return super().append(spark, name, df, batch)
+
+
+@pytest.mark.parametrize("table", ["intake_outcomes", "patients", "intake_quarantine"])
+def test_stopped_batch_restarts_after_another_one(spark, sf0001, scratch_dir, table):
+    requests = spark.read.parquet(os.path.join(sf0001, "intake_requests.parquet"))
+    middle = requests.count() // 2
+    halves = {"a": requests.filter(F.col("request_id") <= middle), "b": requests.filter(F.col("request_id") > middle)}
+    stopping = type("Stopping", (StoppingStore,), {"table": table})(scratch_dir)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.process_intake_job(spark, sf0001, stopping, DEFAULT_NOW, "a", halves["a"])
+    store = TableStore(scratch_dir)
+    results = [r for b in ("b", "a") for r in jobs.process_intake_job(
+        spark, sf0001, store, DEFAULT_NOW, b, halves[b]).collect()]
+    assert sorted(r.request_id for r in results) == sorted(r.request_id for r in requests.collect())
+    for forms, name, key in ((("doctor",), "doctors", "doctor_id"),
+                             (("booking", "existing_booking"), "appointments", "appointment_id")):
+        stored = sorted(r[0] for r in store.read_stored(spark, name).select(key).collect())
+        assert stored == sorted(r.entity_id for r in results if r.accepted and r.form in forms)
+        assert len(set(stored)) == len(stored)
+    patients = [r[0] for r in store.read_stored(spark, "patients").select("patient_id").collect()]
+    assert len(set(patients)) == len(patients)
+    refused = store.read_stored(spark, "intake_quarantine").collect()
+    assert sorted(r.request_id for r in refused) == sorted(r.request_id for r in results if not r.accepted)
