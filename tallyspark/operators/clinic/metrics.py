@@ -462,3 +462,17 @@ def department_monthly_utilization(clinic: Clinic, s: Slice = WHOLE) -> DataFram
         )
         .orderBy("department_name", "month")
     )
+
+
+def double_booked_slots(clinic: Clinic) -> DataFrame:
+    """Times at which one doctor has two or more appointments that were not cancelled."""
+    return (
+        clinic.visits().filter(~F.col("appointment_status").eqNullSafe("Cancelled"))
+        .groupBy("doctor_id", "appointment_scheduled_at")
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.size(F.collect_set("patient_id")).cast("long").alias("patients"),
+            F.sort_array(F.collect_list("appointment_id")).alias("appointment_ids"),
+        )
+        .filter("bookings >= 2")
+    )

@@ -447,3 +447,47 @@ def category_monthly_revenue(shop: Shop) -> DataFrame:
         .agg(F.sum("qty").cast("long").alias("units"), F.sum("rev").cast(M22).alias("revenue"))
         .orderBy("category", "month")
     )
+
+
+def order_total_check(shop: Shop) -> DataFrame:
+    """Each order's stated total against the exact sum of its lines, also where one side is missing."""
+    lines = shop.order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("quantity") * F.col("unit_price")).alias("total")
+    )
+    orders = shop.orders.select("order_id", "total_amount", F.lit(True).alias("known"))
+    joined = orders.join(lines, "order_id", "full").withColumn(
+        "lines_total", F.coalesce("total", F.lit(0)).cast("decimal(22,2)")
+    )
+    difference = (F.col("total_amount") - F.col("lines_total")).cast("decimal(23,2)")
+    return joined.select(
+        "order_id", "total_amount", F.coalesce("n", F.lit(0)).cast("long").alias("line_count"), "lines_total",
+        difference.alias("difference"),
+        F.when(F.col("known").isNull(), "no order").when(F.col("n").isNull(), "no lines")
+        .when(difference == 0, "equal").otherwise("different").alias("verdict"),
+    )
+
+
+def signup_retention(shop: Shop) -> DataFrame:
+    """Per signup month and months since: customers with delivered orders, their share and revenue."""
+    def months(day: str) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    # One row per customer and month, so that a customer with many orders joins as few rows.
+    spent = (
+        shop.orders.filter(F.col("status") == "delivered")
+        .groupBy("customer_id", months("order_date").alias("order_month"))
+        .agg(F.sum("total_amount").alias("spent"))
+    )
+    people = shop.customers.select(
+        "customer_id", F.date_format("signup_date", "yyyy-MM").alias("cohort_month"), months("signup_date").alias("signup_month")
+    )
+    cohorts = people.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = (
+        people.join(spent, "customer_id")
+        .groupBy("cohort_month", (F.col("order_month") - F.col("signup_month")).alias("months_since"))
+        .agg(F.count_distinct("customer_id").alias("active_customers"), F.sum("spent").cast("decimal(22,2)").alias("revenue"))
+    )
+    return active.join(cohorts, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"), "revenue",
+    ).orderBy("cohort_month", "months_since")

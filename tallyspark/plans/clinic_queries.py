@@ -225,3 +225,14 @@ def approx_distinct_patients(spark: SparkSession, location: str) -> DataFrame:
 def department_monthly_utilization(spark: SparkSession, location: str) -> DataFrame:
     """See :func:`tallyspark.operators.clinic.metrics.department_monthly_utilization`."""
     return metrics.department_monthly_utilization(read_clinic(spark, location))
+
+
+def sliced_city_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """City metrics of general medicine in Corvella for the first half of 2025."""
+    chosen = star.Slice("Corvella", "General Medicine", "2025-01-01", "2025-06-30")
+    return metrics.city_metrics(read_clinic(spark, location), chosen)
+
+
+def double_booked_slots(spark: SparkSession, location: str) -> DataFrame:
+    """Doctors' times that hold more than one appointment."""
+    return metrics.double_booked_slots(read_clinic(spark, location))

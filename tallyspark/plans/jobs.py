@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators import books
 from tallyspark.operators.clinic import intake, metrics as m, risk, signals
 from tallyspark.operators.clinic.star import WHOLE, Slice, star
 from tallyspark.operators.shop import reports
@@ -26,6 +27,7 @@ from tallyspark.sources.clinic import read_clinic
 from tallyspark.sources.shop import Shop
 from tallyspark.sources.store import TableStore
 from tallyspark.sources.tables import read_table
+from tallyspark.sources.validation import broken_row_rules
 
 
 # Report tables a job writes at the same time. Each report is a small Spark
@@ -117,6 +119,24 @@ def shop_nightly_reports(spark: SparkSession, location: str, store: TableStore)
     return _summary(spark, write_all(spark, store, {name: getattr(reports, name)(shop) for name in SHOP_REPORTS}))
 
 
+# --- reading log ------------------------------------------------------------------------
+
+
+BOOK_REPORTS = (
+    "books_top_rated", "books_by_category", "books_by_length", "books_finished_in", "books_category_or_rating",
+)
+
+
+def reading_log_reports(spark: SparkSession, location: str, store: TableStore) -> DataFrame:
+    """Set aside books that break a declared rule, with the rules; write the five reports of the others."""
+    log = read_table(spark, location, "books_read")
+    checked = log.withColumn("broken_rules", broken_row_rules(loading.book_rules()))
+    store.overwrite(spark, "rejected_books", checked.filter(F.size("broken_rules") > 0))
+    accepted = checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
+    counts = write_all(spark, store, {name: getattr(books, name)(accepted) for name in BOOK_REPORTS})
+    return _summary(spark, counts | {"rejected_books": store.read_stored(spark, "rejected_books").count()})
+
+
 # --- no-show model -----------------------------------------------------------------------
 
 

@@ -175,3 +175,23 @@ def approx_city_buyers(spark: SparkSession, location: str) -> DataFrame:
 def category_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
     """See :func:`tallyspark.operators.shop.reports.category_monthly_revenue`."""
     return reports.category_monthly_revenue(read_shop(spark, location))
+
+
+def order_priorities_two_levels(spark: SparkSession, location: str) -> DataFrame:
+    """The five largest unshipped orders since 2025, labelled URGENT or NORMAL."""
+    return listings.order_priorities(read_shop(spark, location), levels=2)
+
+
+def customers_matching_ignore_case(spark: SparkSession, location: str) -> DataFrame:
+    """Customers with a gmail.com address in any letter case."""
+    return listings.customers_matching(read_shop(spark, location), ignore_case=True)
+
+
+def order_total_check(spark: SparkSession, location: str) -> DataFrame:
+    """Stated order totals that their lines do or do not add up to."""
+    return reports.order_total_check(read_shop(spark, location))
+
+
+def signup_retention(spark: SparkSession, location: str) -> DataFrame:
+    """How many customers of each signup month still have orders later on."""
+    return reports.signup_retention(read_shop(spark, location))

@@ -15,18 +15,24 @@ from tallyspark.sources.tables import read_table
 
 
 def load_appointments(spark: SparkSession, location: str) -> DataFrame:
-    """Typed appointments, unparsable rows quarantined, exact repeats collapsed."""
-    return loading.load_appointments(read_table(spark, location, "appointments")).table
+    """Write typed appointments, quarantine unparsable rows, count removed repeats; the table as written."""
+    store = scratch_store(spark)
+    loading.run_load_appointments(spark, location, store)
+    return store.read(spark, "appointments", schemas.APPOINTMENTS)
 
 
 def load_clinic_dimensions(spark: SparkSession, location: str) -> DataFrame:
-    """Typed patients (the other dimensions load unchanged)."""
-    return loading.load_clinic_dimensions(spark, location)["patients"]
+    """Write the five typed dimension tables; patients as written."""
+    store = scratch_store(spark)
+    loading.run_load_clinic_dimensions(spark, location, store)
+    return store.read(spark, "patients", schemas.PATIENTS)
 
 
 def load_shop_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Shop orders after declared defaults (all five tables load the same way)."""
-    return loading.load_shop_tables(spark, location)["shop_orders"]
+    """Write the five shop tables with declared defaults; orders as written."""
+    store = scratch_store(spark)
+    loading.run_load_shop_tables(spark, location, store)
+    return store.read(spark, "shop_orders", schemas.SHOP_ORDERS)
 
 
 def _raw(spark: SparkSession, location: str, names) -> dict[str, DataFrame]:
@@ -34,8 +40,9 @@ def _raw(spark: SparkSession, location: str, names) -> dict[str, DataFrame]:
 
 
 def validate_shop_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Every declared-rule violation in the raw shop tables."""
-    return loading.validate_shop_tables(_raw(spark, location, SHOP_TABLES))
+    """Every declared-rule violation in the raw shop tables; valid and invalid rows are stored apart."""
+    frames = _raw(spark, location, SHOP_TABLES)
+    return loading.run_validation(spark, scratch_store(spark), frames, loading.validate_shop_tables(frames))
 
 
 def validate_clinic_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -46,9 +53,10 @@ def validate_clinic_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def migrate_appointments(spark: SparkSession, location: str) -> DataFrame:
-    """Rows the migration copies into the new appointments schema (repeats kept)."""
-    raw = read_table(spark, location, "appointments")
-    return loading.migrate_appointments(loading.typed_appointments_with_repeats(raw)).rows
+    """Copy appointments into the new schema (repeats kept), report refused rows; the table as written."""
+    store = scratch_store(spark)
+    loading.run_migrate_appointments(spark, location, store)
+    return store.read(spark, "appointments_v2", schemas.APPOINTMENTS)
 
 
 def scratch_store(spark: SparkSession) -> TableStore:

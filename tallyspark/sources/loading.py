@@ -16,7 +16,7 @@ from tallyspark.sources.clinic import appointment_parse_error, parse_appointment
 from tallyspark.sources.shop import SHOP_TABLES, fill_defaults
 from tallyspark.sources.store import TableStore
 from tallyspark.sources.tables import read_table
-from tallyspark.sources.validation import Rules, union_all, validate_table
+from tallyspark.sources.validation import Rules, split_valid, union_all, validate_table
 
 # --- appointments -----------------------------------------------------------
 
@@ -44,7 +44,9 @@ def run_load_appointments(spark: SparkSession, location: str, store: TableStore)
     written = store.overwrite(spark, "appointments", loaded.table)
     rejected = store.overwrite(spark, "appointments_rejects", loaded.rejects)
     parsed_rows = raw.count() - rejected
-    return {"rows_written": written, "rows_rejected": rejected, "repeats_removed": parsed_rows - written}
+    counts = {"rows_written": written, "rows_rejected": rejected, "repeats_removed": parsed_rows - written}
+    store.overwrite(spark, "appointments_load", spark.createDataFrame([counts], ", ".join(f"{c} long" for c in counts)))
+    return counts
 
 
 # --- clinic dimensions ------------------------------------------------------
@@ -156,6 +158,14 @@ def validate_shop_tables(frames: dict[str, DataFrame]) -> DataFrame:
     return union_all([validate_table(name, frames[name], rules[name]) for name in SHOP_TABLES])
 
 
+def book_rules() -> Rules:
+    """Declared rules of the reading log."""
+    return Rules(
+        max_length={"title": 200, "author": 100, "category": 50},
+        checks={"pages": F.col("pages") > 0, "rating": F.col("rating").between(0, 5)},
+    )
+
+
 APPOINTMENT_NOT_NULL = tuple(
     f.name for f in schemas.RAW_APPOINTMENTS.fields if f.name != "satisfaction_score"
 )
@@ -201,6 +211,20 @@ def violation_counts(violations: DataFrame) -> DataFrame:
     return violations.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
+def run_validation(
+    spark: SparkSession, store: TableStore, frames: dict[str, DataFrame], violations: DataFrame
+) -> DataFrame:
+    """Write the violations, their counts per table and rule, and each table's valid and invalid rows apart."""
+    store.overwrite(spark, "violations", violations)
+    found = store.read(spark, "violations", violations.schema)
+    store.overwrite(spark, "violation_counts", violation_counts(found))
+    for name, df in frames.items():
+        valid, invalid = split_valid(df, found, name)
+        store.overwrite(spark, f"{name}_valid", valid)
+        store.overwrite(spark, f"{name}_invalid", invalid)
+    return found
+
+
 # --- migration ----------------------------------------------------------------
 
 
@@ -243,6 +267,7 @@ def run_migrate_appointments(spark: SparkSession, location: str, store: TableSto
     if store.exists(spark, "appointments_v2"):
         return {"rows_copied": 0, "rows_refused": 0, "already_migrated": 1}
     migration = migrate_appointments(typed_appointments_with_repeats(read_table(spark, location, "appointments")))
-    copied = store.overwrite(spark, "appointments_v2", migration.rows)
+    # The refused rows go first: committing the new table is the switch, after which nothing runs again.
     refused = store.overwrite(spark, "appointments_v2_refused", migration.refused)
+    copied = store.overwrite(spark, "appointments_v2", migration.rows)
     return {"rows_copied": copied, "rows_refused": refused, "already_migrated": 0}

@@ -45,9 +45,9 @@ def _key(df: DataFrame) -> Column:
     return F.col(df.columns[0]).cast("string")
 
 
-def row_rule_failures(df: DataFrame, rules: Rules) -> DataFrame:
-    """(key, rule) for every row-level rule a row breaks, in one pass over ``df``."""
-    failures: list[Column] = []
+def broken_row_rules(rules: Rules) -> Column:
+    """Names of the row-level rules (not null, length, checks) that a row breaks."""
+    failures: list[Column] = [F.lit(None).cast("string")]
     for c in rules.not_null:
         failures.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
     for c, n in rules.max_length.items():
@@ -57,9 +57,12 @@ def row_rule_failures(df: DataFrame, rules: Rules) -> DataFrame:
         failures.append(F.when(~F.coalesce(predicate, F.lit(True)), F.lit(f"check:{c}")))
     for c, values in rules.one_of.items():
         failures.append(F.when(~F.coalesce(F.col(c).isin(*values), F.lit(True)), F.lit(f"check:{c}")))
-    if not failures:
-        return df.sparkSession.createDataFrame([], "key string, rule string")
-    return df.select(_key(df).alias("key"), F.explode(F.array_compact(F.array(*failures))).alias("rule"))
+    return F.array_compact(F.array(*failures))
+
+
+def row_rule_failures(df: DataFrame, rules: Rules) -> DataFrame:
+    """(key, rule) for every row-level rule a row breaks, in one pass over ``df``."""
+    return df.select(_key(df).alias("key"), F.explode(broken_row_rules(rules)).alias("rule"))
 
 
 def primary_key_failures(df: DataFrame, column: str) -> DataFrame:

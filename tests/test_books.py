@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
+
+from tallyspark.functions.sqltext import sql_names, sql_text
 from tallyspark.operators import books
+from tallyspark.plans import book_queries
 from tallyspark.sources.schemas import BOOKS_READ
 
+from oracle import assert_same, duck
+
 
 def _books(spark):
     d = dt.date
@@ -43,3 +50,10 @@ def test_finished_in_month_bounds(spark):
 def test_category_or_rating(spark):
     got = [r.title for r in books.books_category_or_rating(_books(spark)).collect()]
     assert got == ["B", "A"]
+
+
+@pytest.mark.parametrize("name", sql_names("tallyspark.operators"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_expected_sql(spark, name, folder):
+    location = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(getattr(book_queries, name)(spark, location), duck(location), sql_text("tallyspark.operators", name))

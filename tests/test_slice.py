@@ -7,7 +7,7 @@ import dataclasses
 from tallyspark.operators.clinic import metrics
 from tallyspark.operators.clinic.star import Slice, appointment_slice
 from tallyspark.sources import schemas
-from tallyspark.sources.clinic import Clinic
+from tallyspark.sources.clinic import Clinic, read_clinic
 
 
 def _clinic(spark):
@@ -60,3 +60,18 @@ def test_empty_slice_gives_one_zero_row(spark):
     row = metrics.kpi_snapshot(_clinic(spark), Slice(department="Nowhere")).collect()
     assert len(row) == 1
     assert (row[0].appointments, row[0].realized_revenue, row[0].no_show_rate, row[0].avg_wait_time) == (0, 0.0, None, None)
+
+
+def test_double_booked_slots(spark, sf001):
+    visits = read_clinic(spark, sf001).visits().filter("appointment_status != 'Cancelled'")
+    slots: dict = {}
+    for r in visits.select("doctor_id", "appointment_scheduled_at", "appointment_id", "patient_id").collect():
+        slots.setdefault((r[0], r[1]), []).append((r[2], r[3]))
+    expected = {
+        k: (len(v), len({p for _, p in v}), sorted(a for a, _ in v)) for k, v in slots.items() if len(v) > 1
+    }
+    got = {
+        (r.doctor_id, r.appointment_scheduled_at): (r.bookings, r.patients, r.appointment_ids)
+        for r in metrics.double_booked_slots(read_clinic(spark, sf001)).collect()
+    }
+    assert got == expected
