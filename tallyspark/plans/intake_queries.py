@@ -1,8 +1,7 @@
 """Intake queries over a table location: one batch of forms against the current tables.
 
-Each query that adds rows runs the intake job, which appends the accepted
-rows and the quarantine to a fresh table folder below the shared checkpoint
-folder, and reports from the outcome stored there.
+Each query shows what a batch would do to the tables. To append its rows, run
+:func:`tallyspark.plans.jobs.process_intake_job`.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.clinic import intake
-from tallyspark.plans import jobs
-from tallyspark.plans.table_queries import scratch_store
 from tallyspark.sources.tables import read_table
 
 # The moment the batch is applied when a query is run without one.
@@ -37,43 +34,34 @@ def _requests(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "intake_requests")
 
 
-def _stored_outcomes(spark: SparkSession, location: str, form: str) -> DataFrame:
-    """Outcomes of a batch with the requests of one form."""
-    requests = intake.only_form(_requests(spark, location), form)
-    return jobs.process_intake_job(spark, location, scratch_store(spark), DEFAULT_NOW, form, requests)
-
-
 def assign_request_ids(spark: SparkSession, location: str) -> DataFrame:
     """Ids that the accepted patient forms will get."""
     return intake.assign_request_ids(_requests(spark, location), read_table(spark, location, "patients"))
 
 
 def register_patients(spark: SparkSession, location: str) -> DataFrame:
-    """Append the patients of the patient forms."""
-    return intake.registered_patients(_stored_outcomes(spark, location, "patient"))
+    """The patients that the patient forms add."""
+    return intake.register_patients(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
 
 
 def register_doctors(spark: SparkSession, location: str) -> DataFrame:
-    """Append the doctors of the doctor forms."""
-    return intake.registered_doctors(_stored_outcomes(spark, location, "doctor"))
+    """The doctors that the doctor forms add."""
+    return intake.register_doctors(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
 
 
 def resolve_patients(spark: SparkSession, location: str) -> DataFrame:
-    """Find the patient of each named request; append those that are missing."""
-    requests = intake.named_requests(_requests(spark, location))
-    return intake.resolved_patients(jobs.process_intake_job(
-        spark, location, scratch_store(spark), DEFAULT_NOW, "names", requests, resolve_patient_forms=True
-    ))
+    """The patient found or created for each named request."""
+    return intake.resolve_patients(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
 
 
 def book_by_name(spark: SparkSession, location: str) -> DataFrame:
-    """Append the appointments, and the missing patients, of bookings by name and city."""
-    return intake.booked(_stored_outcomes(spark, location, "booking"))
+    """The appointments that bookings by name and city add."""
+    return intake.book_by_name(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
 
 
 def book_existing(spark: SparkSession, location: str) -> DataFrame:
-    """Append the appointments of bookings for existing patients."""
-    return intake.booked(_stored_outcomes(spark, location, "existing_booking"))
+    """The appointments that bookings for existing patients add."""
+    return intake.book_existing(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
 
 
 def eligible_doctors(spark: SparkSession, location: str) -> DataFrame:
@@ -82,13 +70,14 @@ def eligible_doctors(spark: SparkSession, location: str) -> DataFrame:
 
 
 def process_intake_batch(spark: SparkSession, location: str) -> DataFrame:
-    """Apply all forms in arrival order; append what they create and quarantine the rest."""
-    return intake.batch_report(jobs.process_intake_job(spark, location, scratch_store(spark), DEFAULT_NOW, "all"))
+    """What becomes of every form, applied in arrival order."""
+    return intake.process_intake_batch(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
 
 
 def intake_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """The rejected forms of the whole batch with the first reason that applies, for correction."""
-    store = scratch_store(spark)
-    jobs.process_intake_job(spark, location, store, DEFAULT_NOW, "all")
+    requests = _requests(spark, location)
+    outcomes, _ = intake.intake_outcomes(requests, targets_at(spark, location), DEFAULT_NOW)
     name = F.when(F.col("form") == "doctor", F.col("doctor_name")).otherwise(F.col("patient_name"))
-    return store.read_stored(spark, "intake_quarantine").select("request_id", "form", name.alias("name"), "reason")
+    refused = outcomes.filter(~F.col("accepted")).select("request_id", "reason")
+    return requests.join(refused, "request_id").select("request_id", "form", name.alias("name"), "reason")

@@ -224,10 +224,8 @@ def process_intake_job(
             requests = read_table(spark, location, "intake_requests")
         targets = _intake_targets(spark, location, store)
         outcome, new_patients = intake.intake_outcomes(requests, targets, now, resolve_patient_forms)
-        outcome = outcome.checkpoint()
-        reasons = outcome.filter(~F.col("accepted")).select("request_id", "reason")
         store.overwrite(spark, f"intake_new_patients_{batch}", new_patients)
-        store.overwrite(spark, f"intake_rejected_{batch}", requests.join(reasons, "request_id"))
+        store.overwrite(spark, f"intake_forms_{batch}", requests)
         store.append(spark, "intake_outcomes", outcome, batch)
         _publish_intake(spark, store, batch)
     return store.read_batch(spark, "intake_outcomes", batch)
@@ -274,4 +272,6 @@ def _publish_intake(spark: SparkSession, store: TableStore, batch: str) -> None:
         F.lit(0.0).alias("consultation_duration_minutes"), F.lit(None).cast("double").alias("satisfaction_score"),
         "no_show_risk_score", "is_peak_slot",
     ), batch)
-    store.append(spark, "intake_quarantine", store.read_stored(spark, f"intake_rejected_{batch}"), batch)
+    reasons = outcome.filter(~ok).select("request_id", "reason")
+    forms = store.read_stored(spark, f"intake_forms_{batch}")
+    store.append(spark, "intake_quarantine", forms.join(reasons, "request_id"), batch)
