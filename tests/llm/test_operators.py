@@ -160,3 +160,20 @@ def test_token_totals_apply_each_batch_once(spark, scratch_dir):
         totals.commit("load", inserted=load)
     totals.commit("revise", inserted=rows(("a", "en", "v2", 6)), deleted=rows(("a", "en", "v1", 5), ("b", "en", "v1", 4)))
     assert {tuple(r) for r in totals.totals().collect()} == {("a", "en", "v1", 1, 7), ("a", "en", "v2", 1, 6), (None, None, "v1", 1, 0)}
+
+
+def shared_spans(spark, texts: list[list[str]]) -> set[tuple]:
+    rows = [(i, " ".join(words), "a", "own") for i, words in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    return {(r.doc_id, r.start, r.end, r.other_id, r.other_start, r.other_end) for r in found}
+
+
+def test_passage_is_found_whole_though_its_halves_occur_earlier(spark):
+    """The texts are made up; each half of the passage also stands in a document of its own."""
+    passage = prose(200, 80)
+    texts = [prose(201, 60) + passage[:40], passage[40:] + prose(202, 60), prose(203, 30) + passage, passage + prose(204, 30)]
+    assert (3, 0, 80, 2, 30, 110) in shared_spans(spark, texts)
+    lines = [prose(210 + i, 10) for i in range(6)]
+    alone = [prose(220 + i, 50) + line for i, line in enumerate(lines)]
+    repeated = sum(lines, [])
+    assert (7, 0, 60, 6, 5, 65) in shared_spans(spark, [*alone, prose(230, 5) + repeated, repeated])
