@@ -177,3 +177,12 @@ def test_passage_is_found_whole_though_its_halves_occur_earlier(spark):
     alone = [prose(220 + i, 50) + line for i, line in enumerate(lines)]
     repeated = sum(lines, [])
     assert (7, 0, 60, 6, 5, 65) in shared_spans(spark, [*alone, prose(230, 5) + repeated, repeated])
+
+
+def test_passages_on_both_sides_of_unrelated_text_are_both_found(spark):
+    """The texts are made up; 100 words of each lie between two passages that they share."""
+    one, two = prose(240, 100), prose(241, 100)
+    found = shared_spans(spark, [one + prose(242, 100) + two, one + prose(243, 100) + two])
+    assert found == {(1, 0, 100, 0, 0, 100), (1, 200, 300, 0, 200, 300)}
+    swapped = shared_spans(spark, [one[:60] + two, two + one[:60]])
+    assert swapped == {(1, 0, 100, 0, 60, 160), (1, 100, 160, 0, 0, 60)}
