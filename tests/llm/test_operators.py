@@ -186,3 +186,17 @@ def test_passages_on_both_sides_of_unrelated_text_are_both_found(spark):
     assert found == {(1, 0, 100, 0, 0, 100), (1, 200, 300, 0, 200, 300)}
     swapped = shared_spans(spark, [one[:60] + two, two + one[:60]])
     assert swapped == {(1, 0, 100, 0, 60, 160), (1, 100, 160, 0, 0, 60)}
+
+
+@pytest.mark.parametrize("changed", [0, 5, 10, 15, 19])
+def test_passages_with_changed_words_are_found(spark, changed):
+    """The texts are made up: pairs that share 100 words, of which some are replaced in the second."""
+    texts = []
+    for i in range(50):
+        passage = prose(1000 + i, 100)
+        copy = list(passage)
+        for at in random.Random(i).sample(range(100), changed):
+            copy[at] = f"changed{i}"
+        texts += [prose(2000 + i, 70) + passage + prose(3000 + i, 70), prose(4000 + i, 40) + copy + prose(5000 + i, 90)]
+    found = shared_spans(spark, texts)
+    assert len({d for d, _, _, o, _, _ in found if d == o + 1}) >= 49
