@@ -163,15 +163,16 @@ def assemble(segments: list[dict]) -> dict:
     }
 
 
-def record_id(page_id) -> F.Column:
-    """The WARC record id of a page."""
-    return F.concat(F.lit("<urn:page:"), F.coalesce(F.url_encode(page_id.cast("string")), F.lit("")), F.lit(">"))
+def record_id(page_id: F.Column, row: F.Column) -> F.Column:
+    """The WARC record id of a page: its own id, if it has one, and the number of its row."""
+    named = F.concat(F.lit("<urn:page:"), F.url_encode(page_id.cast("string")), F.lit(":"), row, F.lit(">"))
+    return F.coalesce(named, F.concat(F.lit("<urn:row:"), row, F.lit(">")))
 
 
 def page_id_of(record: F.Column) -> F.Column:
     """The page id within a record id, as text; null for a page without one."""
-    found = F.url_decode(F.regexp_extract(record, "^<urn:page:([^>]*)>$", 1))
-    return F.when(found != "", found)
+    pattern = "^<urn:page:([^:>]*):[0-9]+>$"
+    return F.when(record.rlike(pattern), F.url_decode(F.regexp_extract(record, pattern, 1)))
 
 
 def write_archives(
@@ -187,23 +188,25 @@ def write_archives(
 
     Among pages with equal payloads of at least ``revisit_bytes`` bytes that
     with the smallest id is a response and the others revisit it. A null
-    payload is empty. Page ids should be unique and not null: pages that share
-    an id share a record id, and reading returns one of them.
+    payload is empty. Every row has a record of its own, also if page ids repeat
+    or are null.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
-    own = pages.select(
-        F.col(id_col).alias("id"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+    numbered = pages.select(
+        F.col(id_col).alias("id"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"), F.monotonically_increasing_id().alias("row")
     )
+    # Row numbers depend on task layout, and revisits name the row of their response: they are fixed first.
+    own = stored(numbered, "numbered-pages").withColumn("digest", F.sha2("payload", 256))
     firsts = (
         own.filter(F.octet_length("payload") >= revisit_bytes)
         .groupBy("digest")
-        .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("pages"))
+        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("pages"))
         .filter("pages > 1")
         .drop("pages")
     )
-    revisits = F.when(F.col("first_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id")), record_id(F.col("first_id")))
+    revisits = F.when(F.col("row") != F.col("first.row"), record_id(F.col("first.id"), F.col("first.row")))
     described = own.join(firsts, "digest", "left").select(
-        record_id(F.col("id")).alias("record_id"), revisits.alias("response_id"), "uri", "digest",
+        record_id(F.col("id"), F.col("row")).alias("record_id"), revisits.alias("response_id"), "uri", "digest",
         F.when(revisits.isNull(), F.col("payload")).alias("payload"),
     )
 

@@ -134,6 +134,14 @@ def test_archives_round_trip(spark):
     assert warc.archive_round_trip(frame.limit(0)).count() == 0
 
 
+def test_pages_that_share_an_id_or_have_none_keep_their_records(spark):
+    pages = [(1, "a" * 70_000), (1, "b" * 70_001), (None, "c" * 200), (None, "d" * 300), (None, "c" * 200), (2, "b" * 70_001), (1, "")]
+    frame = spark.createDataFrame([(k, "u", t) for k, t in pages], "page_id long, url string, html string")
+    got = warc.archive_round_trip(frame).collect()
+    assert Counter((r.page_id, r.payload_bytes) for r in got) == Counter((k, len(t)) for k, t in pages)
+    assert sorted((r.page_id or 0, r.refers_to) for r in got if r.record_type == "revisit") == [(0, None), (2, 1)]
+
+
 def test_segments_that_lack_one_are_incomplete():
     page = {"record_id": "<urn:page:1>", "response_id": None, "payload": "a" * 500, "uri": "u", "digest": "d"}
     segments = list(warc.parse_archive("".join(r + "\r\n\r\n" for r in warc._records(page, 100)).encode()))
