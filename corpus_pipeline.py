@@ -27,12 +27,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the least id of each group of near copies.
 
-    Documents without words stay. So do those without an id, since no result
-    could tell them apart; exact repeats of a row are one document.
+    Documents without words stay, and one without an id stays only if none of
+    its group has one. Rows that share an id are told apart by their texts;
+    exact repeats of a row are one document.
     """
-    groups = jaccard.near_duplicates(docs)
-    others = stored(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("copy_id"), F.xxhash64("text").alias("text_key"))
+    groups = jaccard.near_duplicates(docs.select(name.alias("name"), "text"), id_col="name")
+    others = stored(groups.filter("name != component_id").select("name.copy_id", "name.text_key").distinct(), "near-copies")
+    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.xxhash64("text") == F.col("text_key"))
+    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

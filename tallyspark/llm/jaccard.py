@@ -251,7 +251,7 @@ def near_duplicates(
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType(
         [
-            own.schema["id"],
+            T.StructField("id", own.schema["id"].dataType),
             T.StructField("node", T.LongType()),
             T.StructField("size", T.LongType()),
             T.StructField("block", T.IntegerType()),

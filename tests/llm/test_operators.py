@@ -9,6 +9,7 @@ import pytest
 from brute import CONTROL, archive, chats, contamination, copies, near_duplicates, targets
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyspark.llm import chat, decontaminate, exact, jaccard, mixing, passages, shards, token_totals, warc
 
 DOCS = "doc_id long, text string, source string, shard string"
@@ -208,3 +209,11 @@ def test_passages_with_changed_words_are_found(spark, changed):
         texts += [prose(2000 + i, 70) + passage + prose(3000 + i, 70), prose(4000 + i, 40) + copy + prose(5000 + i, 90)]
     found = shared_spans(spark, texts)
     assert len({d for d, _, _, o, _, _ in found if d == o + 1}) >= 49
+
+
+def test_near_copies_go_by_id_and_text(spark):
+    """The texts are made up; one id stands for a near copy and for a text of its own."""
+    text, other = " ".join(prose(300, 200)), " ".join(prose(301, 50))
+    rows = [(1, text), (2, text + " more"), (2, other), (None, text + " again"), (3, None), (None, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in kept.collect()} == {(1, text), (2, other), (3, None), (None, "")}
