@@ -101,12 +101,16 @@ class TokenTotals:
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder)
 
-    def totals(self) -> DataFrame:
-        """Per source, language and tokenizer: ``documents`` and ``tokens``; groups without documents are left out."""
+    def totals(self, batch: str | None = None) -> DataFrame:
+        """Per source, language and tokenizer: ``documents`` and ``tokens``; groups without documents are left out.
+
+        With ``batch``, only what that batch changed.
+        """
         if not self._exists():
             return self.spark.createDataFrame([], _CHANGE_TYPE).drop("batch", "attempt")
         return (
             self._changes()
+            .filter(F.lit(True) if batch is None else F.col("batch") == batch)
             .groupBy(*KEYS)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .filter((F.col("documents") != 0) | (F.col("tokens") != 0))
@@ -114,7 +118,10 @@ class TokenTotals:
 
 
 def corpus_token_totals(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
-    """Token totals of a corpus after loading it and then withdrawing the documents labelled toxic.
+    """Token totals of a corpus, whole and after withdrawing the documents labelled toxic.
+
+    ``loaded_documents`` and ``loaded_tokens`` are those of all documents,
+    ``documents`` and ``tokens`` what is left of them, which can be none.
 
     The documents are counted once. The withdrawal is a second batch of
     changes, which takes the same counts off again. ``vocabulary_path``
@@ -127,4 +134,9 @@ def corpus_token_totals(spark: SparkSession, folder: str, vocabulary_path: str |
     totals = TokenTotals(spark, shared_path(spark, "token-totals"))
     totals.commit("load", inserted=counted)
     totals.commit("withdraw-toxic", deleted=counted.join(toxic, "doc_id", "left_semi"))
-    return totals.totals()
+    loaded, left = totals.totals("load"), totals.totals()
+    none = F.lit(0).cast("long")
+    both = left.select(*KEYS, "documents", "tokens", none.alias("loaded_documents"), none.alias("loaded_tokens")).unionAll(
+        loaded.select(*KEYS, none, none, "documents", "tokens")
+    )
+    return both.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in both.columns if c not in KEYS])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 from collections import Counter
 
@@ -211,6 +212,18 @@ def test_passages_with_changed_words_are_found(spark, changed):
     assert len({d for d, _, _, o, _, _ in found if d == o + 1}) >= 49
 
 
+def test_corpus_totals_hold_the_whole_load(spark, scratch_dir):
+    """The vocabulary is made up: every byte is a token."""
+    with open(f"{scratch_dir}/bytes", "w") as file:
+        file.writelines(f"{base64.b64encode(bytes([i])).decode()} {i}\n" for i in range(256))
+    docs = [(1, "a", "en", "four"), (2, "a", "en", "seven 7"), (3, None, "de", "drei"), (4, "b", "en", None)]
+    spark.createDataFrame(docs, "doc_id long, source string, lang string, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    rows = token_totals.corpus_token_totals(spark, scratch_dir, f"{scratch_dir}/bytes").collect()
+    got = {(r.source, r.lang): (r.loaded_documents, r.loaded_tokens, r.documents, r.tokens) for r in rows}
+    assert got == {("a", "en"): (2, 11, 1, 4), (None, "de"): (1, 4, 0, 0), ("b", "en"): (1, 0, 1, 0)}
+
+
 def test_near_copies_go_by_id_and_text(spark):
     """The texts are made up; one id stands for a near copy and for a text of its own."""
     text, other = " ".join(prose(300, 200)), " ".join(prose(301, 50))
