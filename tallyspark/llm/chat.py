@@ -14,13 +14,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+
+from tallyspark.llm.rows import map_rows
 
 START, END = "<|im_start|>", "<|im_end|>"
 PLACEHOLDERS = {"image": "<|image|>", "audio": "<|audio|>", "document": "<|document|>"}
@@ -137,19 +136,6 @@ def read_turns(formatted: str) -> list[dict]:
     return turns
 
 
-def _map_rows(make, schema: T.StructType):
-    """Arrow function that makes one row of ``schema`` from each input row, as dictionaries."""
-    arrow = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Conversations vary in length, so results leave in small groups.
-            for at in range(0, batch.num_rows, 256):
-                yield pa.RecordBatch.from_pylist([make(r) for r in batch.slice(at, 256).to_pylist()], arrow)
-
-    return run
-
-
 def format_chats(
     messages: DataFrame,
     conv_col: str = "conv_id",
@@ -179,7 +165,7 @@ def format_chats(
     )
     turn = F.struct(F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(parts_col).alias("parts"))
     grouped = messages.groupBy(F.col(conv_col).alias("conv")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return grouped.mapInArrow(_map_rows(lambda r: {conv_col: r["conv"]} | format_turns(r["turns"], visitor), schema), schema)
+    return grouped.mapInArrow(map_rows(lambda r: {conv_col: r["conv"]} | format_turns(r["turns"], visitor), schema), schema)
 
 
 def read_chats(chats: DataFrame, conv_col: str = "conv_id") -> DataFrame:
@@ -202,7 +188,7 @@ def read_chats(chats: DataFrame, conv_col: str = "conv_id") -> DataFrame:
         loss = "".join(unescape(text[s["start"] : s["end"]]) for s in row["loss_spans"])
         return {conv_col: row[conv_col], "turns": read_turns(text), "loss_text": loss, "formatted_chars": len(text)}
 
-    return chats.select(conv_col, "formatted", "loss_spans").mapInArrow(_map_rows(read, schema), schema)
+    return chats.select(conv_col, "formatted", "loss_spans").mapInArrow(map_rows(read, schema), schema)
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, exact, jaccard, mixing, shards, warc
+from tallyspark.llm import decontaminate, exact, jaccard, mixing, neighbours, shards, warc
 from tallyspark.llm.storage import table
 
 #: A word: characters other than ASCII white space.
@@ -55,3 +55,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their runs of four words."""
     return jaccard.near_duplicates(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
