@@ -14,12 +14,13 @@ breaks that end a WARC record are the line separator.
 from __future__ import annotations
 
 import gzip
+import io
 import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,7 +29,8 @@ from tallyspark.llm.storage import shared_path, stored
 
 SEGMENT_BYTES = 64 * 1024
 CHUNK_BYTES = 8 * 1024
-RECORDS_PER_FILE = 5000
+#: Payload bytes of one archive, about.
+ARCHIVE_BYTES = 128 * 1024 * 1024
 REVISIT_BYTES = 100
 
 _BREAK = "\r\n"
@@ -120,24 +122,28 @@ def _records(page: dict, segment_bytes: int) -> Iterator[str]:
 
 
 def parse_archive(data: bytes) -> Iterator[dict]:
-    """The records of an archive as segments; an unsegmented record is its own only segment."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0 and (end := data.find(b"\r\n\r\n", at)) >= 0:
-        lines = data[at:end].decode(errors="replace").split(_BREAK)[1:]
-        head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        length = int(head.get("content-length") or 0)
+    """The records of an archive as segments; an unsegmented record is its own only segment.
+
+    Compressed archives are unpacked on the way, one record at a time.
+    """
+    stream = gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        head = {}
+        while (line := stream.readline()).strip():
+            name, _, value = line.decode(errors="replace").partition(":")
+            head[name.strip().lower()] = value.strip()
+        total = head.get("warc-segment-total-length")
         yield {
             "origin": head.get("warc-segment-origin-id") or head.get("warc-record-id"),
-            "segment": int(head.get("warc-segment-number") or 1),
+            "segment": int(head.get("warc-segment-number") or 0),
             "type": head.get("warc-type"),
             "uri": head.get("warc-target-uri"),
             "refers_to": head.get("warc-refers-to"),
-            "total_length": int(head["warc-segment-total-length"]) if "warc-segment-total-length" in head else None,
-            "block": data[end + 4 : end + 4 + length],
+            "total_length": int(total) if total else None,
+            "block": stream.read(int(head.get("content-length") or 0)),
         }
-        at = end + 4 + length
 
 
 def assemble(segments: list[dict]) -> dict:
@@ -146,7 +152,7 @@ def assemble(segments: list[dict]) -> dict:
     ordered = [unique[n] for n in sorted(unique)]
     first, block = ordered[0], b"".join(s["block"] for s in ordered)
     total = next((s["total_length"] for s in ordered if s["total_length"] is not None), None)
-    whole = [s["segment"] for s in ordered] == list(range(1, len(ordered) + 1))
+    whole = [s["segment"] or 1 for s in ordered] == list(range(1, len(ordered) + 1))
     whole = whole and (total == len(block) if total is not None or len(ordered) > 1 else True)
     head, _, body = block.partition(b"\r\n\r\n")
     payload = body
@@ -163,15 +169,15 @@ def assemble(segments: list[dict]) -> dict:
     }
 
 
-def record_id(page_id: F.Column, row: F.Column) -> F.Column:
-    """The WARC record id of a page: its own id, if it has one, and the number of its row."""
-    named = F.concat(F.lit("<urn:page:"), F.url_encode(page_id.cast("string")), F.lit(":"), row, F.lit(">"))
-    return F.coalesce(named, F.concat(F.lit("<urn:row:"), row, F.lit(">")))
+def record_id(page_id: F.Column, own: F.Column) -> F.Column:
+    """The WARC record id of a page: its own id, if it has one, and what tells its record from others of that id."""
+    named = F.concat(F.lit("<urn:page:"), F.url_encode(page_id.cast("string")), F.lit(":"), own, F.lit(">"))
+    return F.coalesce(named, F.concat(F.lit("<urn:row:"), own, F.lit(">")))
 
 
 def page_id_of(record: F.Column) -> F.Column:
     """The page id within a record id, as text; null for a page without one."""
-    pattern = "^<urn:page:([^:>]*):[0-9]+>$"
+    pattern = "^<urn:page:([^:>]*):[0-9a-f]+>$"
     return F.when(record.rlike(pattern), F.url_decode(F.regexp_extract(record, pattern, 1)))
 
 
@@ -192,22 +198,34 @@ def write_archives(
     or are null.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
-    numbered = pages.select(
-        F.col(id_col).alias("id"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"), F.monotonically_increasing_id().alias("row")
+    own = pages.select(F.col(id_col).alias("id"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    # Without the payloads: how many rows have an id and a payload in common.
+    alike = stored(
+        own.groupBy("digest", F.octet_length("payload").alias("bytes"), F.struct(F.col("id").isNull().alias("unnamed"), "id").alias("page")).agg(F.count(F.lit(1)).alias("rows")),
+        "page-digests",
     )
-    # Row numbers depend on task layout, and revisits name the row of their response: they are fixed first.
-    own = stored(numbered, "numbered-pages").withColumn("digest", F.sha2("payload", 256))
-    firsts = (
-        own.filter(F.octet_length("payload") >= revisit_bytes)
+    total = alike.agg(F.sum(F.col("bytes") * F.col("rows")).alias("bytes"), F.sum("rows").alias("rows")).first()
+    firsts = stored(
+        alike.filter(F.col("bytes") >= revisit_bytes)
         .groupBy("digest")
-        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("pages"))
-        .filter("pages > 1")
-        .drop("pages")
+        .agg(F.min("page").alias("first"), F.min_by("rows", "page").alias("firsts"), F.sum("rows").alias("rows"))
+        .filter("rows > 1")
+        .select("digest", F.col("first.id").alias("first_id"), "firsts"),
+        "repeated-pages",
     )
-    revisits = F.when(F.col("row") != F.col("first.row"), record_id(F.col("first.id"), F.col("first.row")))
-    described = own.join(firsts, "digest", "left").select(
-        record_id(F.col("id"), F.col("row")).alias("record_id"), revisits.alias("response_id"), "uri", "digest",
-        F.when(revisits.isNull(), F.col("payload")).alias("payload"),
+    is_first = F.col("firsts").isNotNull() & F.col("id").eqNullSafe(F.col("first_id"))
+    joined = own.join(firsts, "digest", "left").withColumn("response", is_first)
+    # Rows that share both id and payload are told apart by a number; elsewhere nothing is moved for it.
+    tied = F.col("response") & (F.col("firsts") > 1)
+    one = F.row_number().over(Window.partitionBy("digest").orderBy("uri")) == 1
+    decided = joined.filter(~tied).unionByName(joined.filter(tied).withColumn("response", one))
+    revisits = F.col("firsts").isNotNull() & ~F.col("response")
+    described = decided.select(
+        record_id(F.col("id"), F.when(F.col("response"), F.col("digest")).otherwise(F.monotonically_increasing_id().cast("string"))).alias("record_id"),
+        F.when(revisits, record_id(F.col("first_id"), F.col("digest"))).alias("response_id"),
+        "uri",
+        "digest",
+        F.when(~revisits, F.col("payload")).alias("payload"),
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +238,7 @@ def write_archives(
         described.mapInArrow(write, "value string")
         .write.option("lineSep", _BREAK * 2)
         .option("compression", "gzip")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", max(1, ARCHIVE_BYTES * (total.rows or 0) // max(total.bytes or 0, 1)))
         .text(path)
     )
 
@@ -231,21 +249,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Columns: record_id, record_type, uri, refers_to, payload (the decoded HTTP
     body) and complete. A record that lacks a segment, whose length differs
     from the stated total, or whose framing is broken is returned without a
-    payload and ``complete`` false. A task holds one archive at a time.
+    payload and ``complete`` false. Only the segments of records that have
+    several are moved between tasks. A task holds one compressed archive.
     """
     arrow_segment, arrow_record = to_arrow_schema(_SEGMENT), to_arrow_schema(_RECORD)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parsed(batches: Iterator[pa.RecordBatch], segmented: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("content"):
                 held, size = [], 0
                 for segment in parse_archive(data.as_py()):
-                    held.append(segment)
+                    if (segment["segment"] > 0) != segmented:
+                        continue
+                    held.append(segment if segmented else assemble([segment]))
                     size += len(segment["block"])
                     if size > 4_000_000:
-                        yield pa.RecordBatch.from_pylist(held, arrow_segment)
+                        yield pa.RecordBatch.from_pylist(held, schema)
                         held, size = [], 0
-                yield pa.RecordBatch.from_pylist(held, arrow_segment)
+                yield pa.RecordBatch.from_pylist(held, schema)
 
     def join_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,9 +275,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([assemble(r["segments"]) for r in rows], arrow_record)
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    segments = files.mapInArrow(parse, _SEGMENT)
+    single = files.mapInArrow(lambda batches: parsed(batches, False, arrow_record), _RECORD)
+    segments = files.mapInArrow(lambda batches: parsed(batches, True, arrow_segment), _SEGMENT)
     grouped = segments.groupBy("origin").agg(F.collect_list(F.struct(*_SEGMENT.names)).alias("segments"))
-    return grouped.select("segments").mapInArrow(join_segments, _RECORD)
+    return single.unionByName(grouped.select("segments").mapInArrow(join_segments, _RECORD))
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
