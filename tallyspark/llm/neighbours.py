@@ -5,7 +5,8 @@ filed under a leaf. A query visits leaves best bin first: a priority queue
 holds the branches not taken, nearest centre first. How many leaves a query
 visits is calibrated: for some queries the true neighbours are found by brute
 force, and visits are widened until the leaves visited hold enough of them.
-Inside its leaves a query is compared with every vector.
+Inside its leaves a query is compared with every vector. The sample's nearest to
+a query are known before, so a leaf returns only vectors that are as near.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspark.llm.storage import stored
 
@@ -118,8 +121,10 @@ class KMeansTree:
             yield self.leaf_of[node]
 
 
-def _top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Positions of queries and vectors, and scores, that hold the ``k`` nearest ids of each query."""
+def _top(
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, bounds: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Positions of queries and vectors, and scores, that hold the ``k`` nearest ids of each query, as far as they reach its bound."""
     order = np.argsort(ids, kind="stable")
     # Of equal vectors only the least ids can be among the nearest; one more makes up for the query's own.
     held: dict[bytes, list] = {}
@@ -132,21 +137,23 @@ def _top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     kept = np.array(kept)
     vectors, named = vectors[kept], ids[kept]
     firsts = np.flatnonzero(np.r_[True, named[1:] != named[:-1]])
+    longest = np.linalg.norm(vectors, axis=1).max()
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        own = queries[start : start + _QUERIES_AT_ONCE]
+        part = slice(start, start + _QUERIES_AT_ONCE)
+        own = queries[part]
         scores = own @ vectors.T
-        scores[query_ids[start : start + len(own), None] == named] = -np.inf
-        least = np.full(len(own), -np.inf)
+        scores[query_ids[part, None] == named] = -np.inf
+        least = np.full(len(own), -np.inf) if bounds is None else bounds[part]
         if len(firsts) > k:
             best = np.maximum.reduceat(scores, firsts, axis=1)
-            least = np.partition(best, len(firsts) - k, axis=1)[:, len(firsts) - k]
+            least = np.maximum(least, np.partition(best, len(firsts) - k, axis=1)[:, len(firsts) - k])
         # A product's last digits depend on its place in the matrix, so close ones are computed again, all alike.
-        slack = 1e-12 * np.linalg.norm(own, axis=1) * np.linalg.norm(vectors, axis=1).max()
+        slack = 1e-12 * np.linalg.norm(own, axis=1) * longest
         q, v = np.nonzero((scores >= (least - slack)[:, None]) & np.isfinite(scores))
         exact = (own[q] * vectors[v]).sum(axis=1)
         ranked = np.lexsort((named[v], -exact, q))
         q, v, exact = q[ranked], v[ranked], exact[ranked]
-        once = np.sort(np.unique(np.column_stack([q, firsts.searchsorted(v, "right")]), axis=0, return_index=True)[1])
+        once = np.sort(np.unique(np.column_stack([q, named.searchsorted(named[v])]), axis=0, return_index=True)[1])
         q, v, exact = q[once], v[once], exact[once]
         near = np.arange(len(q)) - np.searchsorted(q, q) < k
         yield q[near] + start, kept[v[near]], exact[near]
@@ -199,7 +206,8 @@ def nearest_neighbours(
     length, total, longest = most.length, most.total, most.square**0.5
     rows, asked = (r.filter(F.size("vector") == length) for r in (rows, asked))
 
-    sample = _matrix(_drawn(rows, total, SAMPLE_VECTORS, seed).toArrow()["vector"]) if total > LEAF_VECTORS else np.zeros((1, length))
+    drawn = _drawn(rows, total, SAMPLE_VECTORS, seed).toArrow().sort_by("id")
+    sample, sample_ids = _matrix(drawn["vector"]) if drawn.num_rows else np.zeros((1, length)), drawn["id"].to_numpy()
     tree = KMeansTree(_halfway(sample, longest), max(_LEAST_SAMPLE, LEAF_VECTORS * len(sample) // total), seed)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,19 +219,30 @@ def nearest_neighbours(
     sizes = {r.leaf: r["count"] for r in index.groupBy("leaf").count().collect()}
     visits = _calibrated_visits(tree, index, asked, k, recall, schema, seed) if len(sizes) > 1 else 1
 
+    vector = asked.schema["vector"].dataType.simpleString()
+    order_schema = T.StructType.fromDDL(f"id {kind}, vector {vector}, bound double, leaves array<int>, near array<struct<vec_id:{kind},score:double>>")
+
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = []
-            for bins in tree.best_bins(_as_query(_matrix(batch["vector"]))) if batch.num_rows else []:
+            points = _matrix(batch["vector"]) if batch.num_rows else np.zeros((0, length))
+            near: list[list[dict]] = [[] for _ in points]
+            for found in _top(points, batch["id"].to_numpy(), sample, sample_ids, k) if len(sample_ids) else []:
+                for q, v, score in zip(*found):
+                    near[q].append({"vec_id": sample_ids[v], "score": score})
+            leaves = []
+            for bins in tree.best_bins(_as_query(points)) if len(points) else []:
                 own = list(islice(bins, visits))
                 while sum(sizes.get(leaf, 0) for leaf in own) <= k and (more := next(bins, None)) is not None:
                     own.append(more)
-                chosen.append(own)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], pa.array(chosen, pa.list_(pa.int32()))], ["id", "vector", "leaves"])
+                leaves.append(own)
+            bounds = [n[-1]["score"] if len(n) == k else -np.inf for n in near]
+            columns = [batch["id"], batch["vector"], bounds, leaves, near]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, to_arrow_schema(order_schema))], order_schema.names)
 
-    visiting = asked.mapInArrow(order, f"id {kind}, vector {asked.schema['vector'].dataType.simpleString()}, leaves array<int>")
-    visiting = stored(visiting, "query-visits").select("id", "vector", F.explode("leaves").alias("leaf"))
-    return _nearest(_compared(index, visiting, k, schema), k).select("query_id", "rank", "vec_id", "score")
+    visiting = stored(asked.mapInArrow(order, order_schema), "query-visits")
+    found = _compared(index, visiting.select("id", "vector", "bound", F.explode("leaves").alias("leaf")), k, schema)
+    known = visiting.select(F.col("id").alias("query_id"), F.inline("near")).withColumn("leaf", F.lit(None).cast("int"))
+    return _nearest(found.unionByName(known), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _calibrated_visits(tree: KMeansTree, index: DataFrame, asked: DataFrame, k: int, recall: float, schema: str, seed: int) -> int:
@@ -264,13 +283,13 @@ def _compared(index: DataFrame, visiting: DataFrame, k: int, schema: str) -> Dat
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         part = F.pmod(F.xxhash64("id", "vector"), F.col(own)).cast("int")
         met = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return rows.join(counts, "leaf").select("leaf", "id", "vector", part.alias(own), met.alias(other))
+        return rows.join(counts, "leaf").select(*rows.columns, part.alias(own), met.alias(other))
 
     def compare(own: pa.Table, asking: pa.Table) -> pa.Table:
         out = []
         if own.num_rows and asking.num_rows:
             ids, query_ids = own["id"].to_numpy(), asking["id"].to_numpy()
-            for q, v, score in _top(_matrix(asking["vector"]), query_ids, _matrix(own["vector"]), ids, k):
+            for q, v, score in _top(_matrix(asking["vector"]), query_ids, _matrix(own["vector"]), ids, k, asking["bound"].to_numpy()):
                 out.append((query_ids[q], ids[v], score))
         columns = [np.concatenate(c) for c in zip(*out)] or [own["id"][:0], own["id"][:0], pa.array([], pa.float64())]
         leaf = pa.array(np.full(len(columns[0]), own["leaf"][0].as_py() if own.num_rows else 0), pa.int32())
