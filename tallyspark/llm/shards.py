@@ -20,10 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspark.llm.storage import stored
 
-BUCKET_BYTES = 32 * 1024 * 1024
+#: Bytes of whole rows in one bucket, about; the task that shuffles it holds a few copies.
+BUCKET_BYTES = 8 * 1024 * 1024
 ROW_OVERHEAD = 16
-#: Buckets whose starting places may be broadcast (24 bytes each).
-_BROADCAST_BUCKETS = 1_000_000
 
 
 def fisher_yates(n: int, draw: random.Random) -> list[int]:
@@ -51,6 +50,18 @@ def _shuffle_bucket(seed: int, schema: pa.Schema):
     return shuffle
 
 
+def row_bytes(rows: DataFrame) -> F.Column:
+    """About how many bytes a row takes: the length of its texts and binaries, the JSON form of nested values, and eight for others."""
+    total = F.lit(ROW_OVERHEAD)
+    for field in rows.schema:
+        column = F.col(f"`{field.name}`")
+        nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+        column = F.to_json(F.struct(column.alias("value"))) if nested else column
+        sized = nested or isinstance(field.dataType, (T.StringType, T.BinaryType))
+        total += F.coalesce(F.octet_length(column), F.lit(0)) if sized else F.lit(8)
+    return total.cast("long")
+
+
 def shuffle_into_shards(
     docs: DataFrame,
     shards: int,
@@ -69,8 +80,7 @@ def shuffle_into_shards(
     gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    size = F.octet_length(text).cast("long") + ROW_OVERHEAD
-    buckets = max(1, -(-(docs.agg(F.sum(size)).first()[0] or 0) // bucket_bytes))
+    buckets = max(1, -(-(docs.agg(F.sum(row_bytes(docs))).first()[0] or 0) // bucket_bytes))
     scattered = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"),
         F.xxhash64(F.lit(seed), F.col(id_col), text).alias("tie"),
@@ -86,17 +96,17 @@ def shuffle_into_shards(
         scattered.groupBy("bucket").applyInArrow(_shuffle_bucket(seed, to_arrow_schema(schema)), schema), "shuffled-buckets"
     )
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
+    # Written first, so that Spark knows its size: usually no record has to move for the join.
+    starts = stored(
         shuffled.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(
             "bucket",
             F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"),
             F.sum("rows").over(Window.partitionBy()).alias("total"),
-        )
+        ),
+        "bucket-starts",
     )
-    if buckets <= _BROADCAST_BUCKETS:
-        starts = F.broadcast(starts)
     at, total, n = F.col("start") + F.col("place"), F.col("total"), F.lit(shards).cast("long")
     shard = F.call_function("div", (at + 1) * n - 1, total)
     return (
