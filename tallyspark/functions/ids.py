@@ -22,7 +22,7 @@ unique key) so the numbering is deterministic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +109,31 @@ def running_max(
     earlier blocks (a window over at most #partitions rows per group) is
     folded in.
     """
+    return _running(df, value, order, group, name, partitions, F.max, F.greatest)
+
+
+def running_sum(
+    df: DataFrame,
+    value: str,
+    order: Sequence[Column | str],
+    group: Sequence[str] = (),
+    name: str = "running_sum",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows up to and including this one, as :func:`running_max` does."""
+    return _running(df, value, order, group, name, partitions, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own)
+
+
+def _running(
+    df: DataFrame,
+    value: str,
+    order: Sequence[Column | str],
+    group: Sequence[str],
+    name: str,
+    partitions: int | None,
+    total: Callable[[Column | str], Column],
+    fold: Callable[[Column, Column], Column],
+) -> DataFrame:
     spark = df.sparkSession
     checkpoint_dir(spark)
     group = list(group)
@@ -123,11 +148,11 @@ def running_max(
     )
     keys = group + ["_part"]
     local = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = staged.groupBy(*keys).agg(F.max(value).alias("_block"))
+    blocks = staged.groupBy(*keys).agg(total(value).alias("_block"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.max("_block").over(earlier)).drop("_block")
+    blocks = blocks.withColumn("_before", total("_block").over(earlier)).drop("_block")
     return (
-        join_null_safe(staged.withColumn("_local", F.max(value).over(local)), blocks, keys)
-        .withColumn(name, F.greatest(F.col("_before"), F.col("_local")))
+        join_null_safe(staged.withColumn("_local", total(value).over(local)), blocks, keys)
+        .withColumn(name, fold(F.col("_before"), F.col("_local")))
         .drop("_pos", "_part", "_before", "_local")
     )

@@ -476,3 +476,23 @@ def double_booked_slots(clinic: Clinic) -> DataFrame:
         )
         .filter("bookings >= 2")
     )
+
+
+def kpi_cube(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
+    """Key figures for every city, department and month, each alone, combined and in total; NULL stands for all.
+
+    The star is read once and reduced to one row per patient and finest level,
+    so the eight levels are made from these rows, not from the appointments.
+    """
+    levels = ["city_name", "department_name", "month"]
+    visits = grouped(star(clinic, s), ["city_name", "department_name", month_of().alias("month"), "patient_id"])
+    totals = visits.cube(*levels).agg(
+        F.sum("appointments").alias("appointments"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.sum("completed").alias("completed"),
+        exact_sum(F.col("revenue")).alias("revenue"),
+        F.sum("_no_shows").alias("_no_shows"),
+        exact_sum(F.col("_wait")).alias("_wait"),
+    )
+    rates = (no_show_rate().alias("no_show_rate"), completion_rate().alias("completion_rate"), avg_wait().alias("avg_wait"))
+    return totals.filter("appointments > 0").select(*levels, "appointments", "patients", "completed", "revenue", *rates)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators.clinic import approx, lookups, metrics, network, signals, star
+from tallyspark.operators.clinic import approx, capacity, lookups, metrics, network, patients, signals, star
 from tallyspark.sources.clinic import read_clinic
 
 
@@ -236,3 +236,28 @@ def sliced_city_metrics(spark: SparkSession, location: str) -> DataFrame:
 def double_booked_slots(spark: SparkSession, location: str) -> DataFrame:
     """Doctors' times that hold more than one appointment."""
     return metrics.double_booked_slots(read_clinic(spark, location))
+
+
+def doctor_free_slots(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.capacity.doctor_free_slots`."""
+    return capacity.doctor_free_slots(read_clinic(spark, location))
+
+
+def clinic_room_load(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.capacity.clinic_room_load`."""
+    return capacity.clinic_room_load(read_clinic(spark, location))
+
+
+def kpi_cube(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.metrics.kpi_cube`."""
+    return metrics.kpi_cube(read_clinic(spark, location))
+
+
+def visit_streaks(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.patients.visit_streaks`."""
+    return patients.visit_streaks(read_clinic(spark, location))
+
+
+def similar_patients(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.patients.similar_patients`."""
+    return patients.similar_patients(read_clinic(spark, location))

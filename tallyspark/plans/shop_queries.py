@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators.shop import listings, reports
+from tallyspark.operators.shop import affinity, listings, reports
 from tallyspark.sources.shop import read_shop
 
 
@@ -195,3 +195,13 @@ def order_total_check(spark: SparkSession, location: str) -> DataFrame:
 def signup_retention(spark: SparkSession, location: str) -> DataFrame:
     """How many customers of each signup month still have orders later on."""
     return reports.signup_retention(read_shop(spark, location))
+
+
+def revenue_by_last_device(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.shop.affinity.revenue_by_last_device`."""
+    return affinity.revenue_by_last_device(read_shop(spark, location))
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.shop.affinity.products_bought_together`."""
+    return affinity.products_bought_together(read_shop(spark, location))
