@@ -1,7 +1,10 @@
-"""Intake queries over a table location: one batch of forms against the current tables.
+"""Intake queries over a table location: one batch of forms applied to the current tables.
 
-Each query shows what a batch would do to the tables. To append its rows, run
-:func:`tallyspark.plans.jobs.process_intake_job`.
+Each query applies the forms it is about as a batch, which appends the accepted
+rows and keeps the rejected forms with their reasons, and returns what became
+of every form. ``store`` names where the new rows go; without one that is a new
+folder under the shared checkpoint folder. The same forms applied again to one
+store add nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.clinic import intake
+from tallyspark.plans.jobs import process_intake_job
+from tallyspark.plans.table_queries import scratch_store
+from tallyspark.sources.store import TableStore
 from tallyspark.sources.tables import read_table
 
 # The moment the batch is applied when a query is run without one.
@@ -39,29 +45,40 @@ def assign_request_ids(spark: SparkSession, location: str) -> DataFrame:
     return intake.assign_request_ids(_requests(spark, location), read_table(spark, location, "patients"))
 
 
-def register_patients(spark: SparkSession, location: str) -> DataFrame:
-    """The patients that the patient forms add."""
-    return intake.register_patients(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+def _applied(spark: SparkSession, location: str, store: TableStore | None, batch: str, requests: DataFrame, resolve_patient_forms: bool = False) -> DataFrame:
+    """The stored outcome of ``requests`` after their rows were appended."""
+    store = store or scratch_store(spark)
+    return process_intake_job(spark, location, store, DEFAULT_NOW, batch, requests, resolve_patient_forms)
 
 
-def register_doctors(spark: SparkSession, location: str) -> DataFrame:
-    """The doctors that the doctor forms add."""
-    return intake.register_doctors(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+def register_patients(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Add the patients of the patient forms."""
+    forms = intake.only_form(_requests(spark, location), "patient")
+    return intake.registered_patients(_applied(spark, location, store, "patient-forms", forms))
 
 
-def resolve_patients(spark: SparkSession, location: str) -> DataFrame:
-    """The patient found or created for each named request."""
-    return intake.resolve_patients(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+def register_doctors(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Add the doctors of the doctor forms."""
+    forms = intake.only_form(_requests(spark, location), "doctor")
+    return intake.registered_doctors(_applied(spark, location, store, "doctor-forms", forms))
 
 
-def book_by_name(spark: SparkSession, location: str) -> DataFrame:
-    """The appointments that bookings by name and city add."""
-    return intake.book_by_name(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+def resolve_patients(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Find the patient of each named request, or add one."""
+    forms = intake.named_requests(_requests(spark, location))
+    return intake.resolved_patients(_applied(spark, location, store, "named-requests", forms, resolve_patient_forms=True))
 
 
-def book_existing(spark: SparkSession, location: str) -> DataFrame:
-    """The appointments that bookings for existing patients add."""
-    return intake.book_existing(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+def book_by_name(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Add the appointments of bookings by name and city, and the patients that these create."""
+    forms = intake.only_form(_requests(spark, location), "booking")
+    return intake.booked(_applied(spark, location, store, "bookings", forms))
+
+
+def book_existing(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Add the appointments of bookings for existing patients."""
+    forms = intake.only_form(_requests(spark, location), "existing_booking")
+    return intake.booked(_applied(spark, location, store, "existing-bookings", forms))
 
 
 def eligible_doctors(spark: SparkSession, location: str) -> DataFrame:
@@ -69,15 +86,14 @@ def eligible_doctors(spark: SparkSession, location: str) -> DataFrame:
     return intake.eligible_doctors(_requests(spark, location), read_table(spark, location, "doctors"))
 
 
-def process_intake_batch(spark: SparkSession, location: str) -> DataFrame:
-    """What becomes of every form, applied in arrival order."""
-    return intake.process_intake_batch(_requests(spark, location), targets_at(spark, location), DEFAULT_NOW)
+def process_intake_batch(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Apply every form in arrival order."""
+    return intake.batch_report(_applied(spark, location, store, "all-forms", _requests(spark, location)))
 
 
-def intake_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    """The rejected forms of the whole batch with the first reason that applies, for correction."""
-    requests = _requests(spark, location)
-    outcomes, _ = intake.intake_outcomes(requests, targets_at(spark, location), DEFAULT_NOW)
+def intake_quarantine(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Apply every form and return the rejected ones with the first reason that applies, for correction."""
+    store = store or scratch_store(spark)
+    _applied(spark, location, store, "all-forms", _requests(spark, location))
     name = F.when(F.col("form") == "doctor", F.col("doctor_name")).otherwise(F.col("patient_name"))
-    refused = outcomes.filter(~F.col("accepted")).select("request_id", "reason")
-    return requests.join(refused, "request_id").select("request_id", "form", name.alias("name"), "reason")
+    return store.read_batch(spark, "intake_quarantine", "all-forms").select("request_id", "form", name.alias("name"), "reason")

@@ -23,7 +23,7 @@ from tallyspark.operators.clinic import intake, metrics as m, risk, signals
 from tallyspark.operators.clinic.star import WHOLE, Slice, star
 from tallyspark.operators.shop import reports
 from tallyspark.sources import loading, schemas
-from tallyspark.sources.clinic import read_clinic
+from tallyspark.sources.clinic import Clinic, parse_patients, read_clinic
 from tallyspark.sources.shop import Shop
 from tallyspark.sources.store import TableStore
 from tallyspark.sources.tables import read_table
@@ -53,43 +53,51 @@ def write_all(spark: SparkSession, store: TableStore, tables: dict[str, DataFram
 def clinic_dashboard_refresh(
     spark: SparkSession, location: str, store: TableStore, s: Slice = WHOLE, today: dt.date | str = "2026-01-01"
 ) -> DataFrame:
-    """Write every metric, roster and signal table of one slice; one summary row per table.
+    """Write every metric, roster and signal table of one slice; one summary row per table."""
+    return write_dashboard(spark, read_clinic(spark, location), store, s, today)
 
-    The slice's star rows are written once and every table is computed from
-    that copy. An empty slice writes nothing and returns no rows.
+
+def write_dashboard(
+    spark: SparkSession, clinic: Clinic, store: TableStore, s: Slice = WHOLE, today: dt.date | str = "2026-01-01"
+) -> DataFrame:
+    """Write every dashboard table of ``clinic``; one summary row per table.
+
+    The slice's star rows are written once and every metric is computed from
+    that copy; warnings are then derived from the metrics as written. An empty
+    slice writes nothing and returns no rows.
     """
-    clinic = read_clinic(spark, location)
     store.overwrite(spark, "dashboard_star", star(clinic, s))
     rows = store.read(spark, "dashboard_star", star(clinic, s).schema)
     if rows.limit(1).count() == 0:
         return _summary(spark, {})
-    kpi = m.kpi_snapshot_of(rows)
-    monthly = m.monthly_metrics_of(rows)
-    cities = m.city_metrics_of(rows)
-    departments = m.department_metrics_of(rows)
-    clinics = m.clinic_metrics_of(rows)
-    cohorts = m.no_show_by_cohort_of(rows)
-    hours = m.no_show_by_hour_of(rows)
     doctors = m.doctor_metrics_of(rows)
-    tables = {
-        "kpi_snapshot": kpi,
-        "monthly_metrics": monthly,
-        "city_metrics": cities,
-        "department_metrics": departments,
-        "clinic_metrics": clinics,
-        "no_show_by_cohort": cohorts,
-        "no_show_by_hour": hours,
+    metrics = {
+        "kpi_snapshot": m.kpi_snapshot_of(rows),
+        "monthly_metrics": m.monthly_metrics_of(rows),
+        "city_metrics": m.city_metrics_of(rows),
+        "department_metrics": m.department_metrics_of(rows),
+        "clinic_metrics": m.clinic_metrics_of(rows),
+        "no_show_by_cohort": m.no_show_by_cohort_of(rows),
+        "no_show_by_hour": m.no_show_by_hour_of(rows),
         "status_mix": m.status_mix_of(rows),
         "weekday_metrics": m.weekday_metrics_of(rows),
         "doctor_metrics": doctors,
-        "doctor_peer_benchmark": m.doctor_peer_benchmark_of(doctors),
         "patient_summary": m.patient_summary_of(rows, clinic.patients, today),
+    }
+    counts = write_all(spark, store, metrics)
+    kpi, monthly, cities, departments, clinics, cohorts, hours, doctors = (
+        store.read_stored(spark, name)
+        for name in ("kpi_snapshot", "monthly_metrics", "city_metrics", "department_metrics", "clinic_metrics",
+                     "no_show_by_cohort", "no_show_by_hour", "doctor_metrics")
+    )
+    derived = {
+        "doctor_peer_benchmark": m.doctor_peer_benchmark_of(doctors),
         "overview_warnings": signals.overview_warnings_of(kpi, monthly, cities),
         "utilization_warnings": signals.utilization_warnings_of(kpi, departments, clinics),
         "no_show_warnings": signals.no_show_warnings_of(kpi, cohorts, hours),
         "dashboard_alerts": signals.dashboard_alerts_of(kpi, cities, cohorts),
     }
-    return _summary(spark, write_all(spark, store, tables))
+    return _summary(spark, counts | write_all(spark, store, derived))
 
 
 # --- shop nightly ------------------------------------------------------------------
@@ -275,3 +283,41 @@ def _publish_intake(spark: SparkSession, store: TableStore, batch: str) -> None:
     reasons = outcome.filter(~ok).select("request_id", "reason")
     forms = store.read_stored(spark, f"intake_forms_{batch}")
     store.append(spark, "intake_quarantine", forms.join(reasons, "request_id"), batch)
+
+
+# --- closing the day -----------------------------------------------------------------------
+
+
+def grown_clinic(spark: SparkSession, location: str, store: TableStore) -> Clinic:
+    """The clinic tables at ``location`` with the rows that intake batches appended to ``store``."""
+    base = read_clinic(spark, location)
+    return Clinic(
+        appointments=base.visits().unionByName(store.read(spark, "appointments", schemas.APPOINTMENTS)),
+        patients=parse_patients(read_table(spark, location, "patients").unionByName(store.read(spark, "patients", schemas.RAW_PATIENTS))),
+        doctors=base.doctors.unionByName(store.read(spark, "doctors", schemas.DOCTORS)),
+        clinics=base.clinics,
+        departments=base.departments,
+        cities=base.cities,
+        raw=False,
+    )
+
+
+def clinic_day_close(
+    spark: SparkSession, location: str, store: TableStore, now: dt.datetime | str, batch: str, today: dt.date | str = "2026-01-01"
+) -> DataFrame:
+    """Apply the day's forms, rebuild the dashboard over the grown tables, and return its city view.
+
+    Per city: appointments, those ``added`` by this batch, ``upcoming`` (still
+    scheduled), completed, revenue and no_show_rate. The forms are applied as
+    in :func:`process_intake_job`, so after a stop at any point the same call
+    goes on where it has to and returns the same rows, and a closed day can be
+    closed again without adding anything.
+    """
+    process_intake_job(spark, location, store, now, batch)
+    write_dashboard(spark, grown_clinic(spark, location, store), store, today=today)
+    added = store.read_batch(spark, "appointments", batch).select("appointment_id", F.lit(1).alias("is_new"))
+    rows = store.read_stored(spark, "dashboard_star").join(added, "appointment_id", "left")
+    extra = (F.count("is_new").alias("added"), F.count_if(F.col("appointment_status") == "Scheduled").alias("upcoming"))
+    return m.grouped(rows, ["city_name"], extra).select(
+        "city_name", "appointments", "added", "upcoming", "completed", "revenue", m.no_show_rate().alias("no_show_rate")
+    )
