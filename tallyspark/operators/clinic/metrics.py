@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 
 from tallyspark.functions.joins import join_null_safe
 from tallyspark.functions.numeric import exact_avg, exact_sum, round_half_away
-from tallyspark.operators.clinic.star import WHOLE, Slice, star
+from tallyspark.operators.clinic.star import WHOLE, Slice, star, star_once
+from tallyspark.session import checkpoint_dir
 from tallyspark.sources.clinic import Clinic
 
 COMPLETED, NO_SHOW = "Completed", "No-show"
@@ -373,7 +374,7 @@ def revenue_growth(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
 
 def utilization_summary(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     """One row: total revenue, unweighted mean department utilization and fee, average wait."""
-    rows = star(clinic, s)
+    rows = star_once(clinic, s, "department_name", "appointment_status", "consultation_fee", "wait_time_minutes")
     departments = department_metrics_of(rows).agg(
         exact_avg(F.col("utilization_rate"), 15).alias("avg_utilization"),
         exact_avg(F.col("avg_fee"), 15).alias("avg_fee"),
@@ -411,7 +412,9 @@ def doctor_peer_benchmark_of(metrics: DataFrame) -> DataFrame:
 
 def doctor_peer_benchmark(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     """Mean peer no-show rate and the top peer by revenue for every doctor metrics row."""
-    return doctor_peer_benchmark_of(doctor_metrics_of(star(clinic, s)))
+    checkpoint_dir(clinic.appointments.sparkSession)
+    # One row per doctor is kept, so that comparing doctors does not read the appointments again.
+    return doctor_peer_benchmark_of(doctor_metrics_of(star(clinic, s)).checkpoint())
 
 
 def money_text(value: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.clinic import metrics as m
-from tallyspark.operators.clinic.star import WHOLE, Slice, star
+from tallyspark.operators.clinic.star import WHOLE, Slice, star_once
 from tallyspark.sources.clinic import Clinic
 
 
@@ -86,12 +86,16 @@ def overview_recommendations_of(kpi: DataFrame, cities: DataFrame) -> DataFrame:
         _rule(1, kpi, "reminders", F.lit("all"), rate, F.lit(False), F.coalesce(rate >= 0.12, F.lit(False)),
               F.lit("Send appointment reminders a day ahead to cut no-shows")),
         _rule(2, top_city, "protect_top_city", F.col("city_name"), F.col("revenue"), F.lit(False), F.lit(True),
-              F.concat(F.lit("Protect capacity in "), F.col("city_name"), F.lit(", the top city by revenue"))),
+              F.concat(F.col("city_name"), F.lit(" earns the most: keep its doctors and rooms available"))),
     ])
 
 
 def _slice_tables(clinic: Clinic, s: Slice) -> DataFrame:
-    return star(clinic, s)
+    """The star columns that the rules look at, read once."""
+    return star_once(
+        clinic, s, "appointment_date", "appointment_hour", "appointment_status", "patient_type", "consultation_fee",
+        "wait_time_minutes", "city_name", "department_name", "clinic_name",
+    )
 
 
 def overview_warnings(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:

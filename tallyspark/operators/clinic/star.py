@@ -6,11 +6,10 @@ doctor and to the clinic, department and city the appointment itself names.
 The inner joins also drop appointments whose keys match no dimension row.
 
 Plan: the date range is applied to the appointments before anything else
-(it reaches the Parquet scan), the slice's city and department filters are
-applied to the tiny dimension tables, and every dimension proven small is
-broadcast, so the fact table is scanned once and never shuffled for a join.
-Patients grow with the business; when they outgrow the broadcast bound the
-patient join becomes a shuffled join (with adaptive skew handling).
+(it reaches the Parquet scan), and the slice's city and department filters to
+the small dimension tables. Spark ships a dimension to all executors if its size,
+measured while the query runs, allows it; otherwise the join is shuffled and hot
+keys are split.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.session import checkpoint_dir
 from tallyspark.sources.clinic import Clinic
 
 ALL = "All"
@@ -76,6 +76,15 @@ def star(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     return joined.select(*STAR_COLUMNS)
 
 
+def star_once(clinic: Clinic, s: Slice, *columns: str) -> DataFrame:
+    """``columns`` of the slice's star rows, read and joined once and kept in the shared checkpoint folder.
+
+    For reports that look at the same rows in several ways.
+    """
+    checkpoint_dir(clinic.appointments.sparkSession)
+    return star(clinic, s).select(*columns).checkpoint()
+
+
 def appointment_slice(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     """One row per appointment of the slice with the main star attributes."""
     return star(clinic, s).select(

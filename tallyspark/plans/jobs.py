@@ -173,7 +173,8 @@ def no_show_model_job(
         store.overwrite(spark, "no_show_split", split)
     if not model_saved:
         model.write().overwrite().save(model_path)
-    evaluation = risk.evaluate_no_show_model(risk.hold_out_scores(model, split))
+    store.overwrite(spark, "no_show_scores", risk.hold_out_scores(model, split))
+    evaluation = risk.evaluate_no_show_model(store.read_stored(spark, "no_show_scores"))
     store.overwrite(spark, "no_show_metrics", evaluation)
     store.overwrite(spark, "no_show_importance", risk.feature_importance(spark, model))
     counts = split.agg(
