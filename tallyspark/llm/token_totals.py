@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -72,7 +73,7 @@ class TokenTotals:
         self.spark, self.path = spark, path
 
     def commit(self, batch: str, inserted: DataFrame | None = None, deleted: DataFrame | None = None) -> None:
-        """Apply a batch of changes once, however often it is committed.
+        """Apply a batch of changes once, however often and by how many writers it is committed.
 
         Both frames have source, lang, tokenizer and tokens, a row per
         document; a revised document is in both, with its old and new count.
@@ -87,12 +88,14 @@ class TokenTotals:
             signed = own if signed is None else signed.unionAll(own)
         change = signed.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         # One file, so that a commit is there whole or not at all; it has one row per source, language and version.
-        change.select(F.lit(batch).alias("batch"), F.expr("uuid()").alias("attempt"), *KEYS, "documents", "tokens").coalesce(1).write.mode(
+        change.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *KEYS, "documents", "tokens").coalesce(1).write.mode(
             "append"
         ).parquet(self.path)
 
     def _changes(self) -> DataFrame:
-        return self.spark.read.schema(_CHANGE_TYPE).parquet(self.path)
+        """The changes of every batch. Of writers that committed one at the same time, only one counts."""
+        written = self.spark.read.schema(_CHANGE_TYPE).parquet(self.path)
+        return written.join(written.groupBy("batch").agg(F.min("attempt").alias("attempt")), ["batch", "attempt"])
 
     def _has(self, batch: str) -> bool:
         return self._exists() and not self._changes().filter(F.col("batch") == batch).isEmpty()

@@ -130,7 +130,7 @@ def test_chat_parts_become_placeholders(spark):
 
 def test_archives_round_trip(spark):
     long = "WARC/1.1\r\n\r\n0\r\n\r\né" * 9000
-    pages = {5: long, 3: long, 4: "short", 6: "short", 7: None, 8: "", 9: "x" * 100, 10: "x" * 100, 11: "é" * 70_000}
+    pages = {5: long, 3: long, 4: "short", 6: "short", 7: None, 8: "", 9: "x" * 100, 10: "x" * 100, 11: "é" * 70_000, 12: "<p>" * 1_500_000}
     frame = spark.createDataFrame([(k, "http://a/ b\n", t) for k, t in pages.items()], "page_id long, url string, html string")
     assert by_id(warc.archive_round_trip(frame)) == archive(pages)
     assert warc.archive_round_trip(frame.limit(0)).count() == 0
@@ -172,6 +172,14 @@ def test_token_totals_apply_each_batch_once(spark, scratch_dir):
     assert {tuple(r) for r in totals.totals().collect()} == {("a", "en", "v1", 1, 7), ("a", "en", "v2", 1, 6), (None, None, "v1", 1, 0)}
 
 
+def test_two_writers_of_one_batch_count_it_once(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([("a", "en", "v1", 5), ("b", "en", "v1", 2)], "source string, lang string, tokenizer string, tokens long")
+    monkeypatch.setattr(token_totals.TokenTotals, "_has", lambda self, batch: False)
+    for _ in range(2):
+        token_totals.TokenTotals(spark, f"{scratch_dir}/totals").commit("load", inserted=rows)
+    assert {tuple(r) for r in token_totals.TokenTotals(spark, f"{scratch_dir}/totals").totals().collect()} == {("a", "en", "v1", 1, 5), ("b", "en", "v1", 1, 2)}
+
+
 def shared_spans(spark, texts: list[list[str]]) -> set[tuple]:
     rows = [(i, " ".join(words), "a", "own") for i, words in enumerate(texts)]
     found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
