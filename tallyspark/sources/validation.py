@@ -11,8 +11,8 @@ Plan shape:
 * a primary-key check counts rows per key (partial aggregation on the map
   side, so a key repeated a million times costs one row per task);
 * a unique check finds the repeated values the same way and joins them back
-  to the rows that hold them (the repeated values are few; that side is
-  broadcast when proven small);
+  to the rows that hold them (the repeated values are few; Spark ships them to
+  all executors if their measured size allows it);
 * a foreign-key check first reduces the child to its distinct key values,
   anti-joins those with the parent keys, and only then joins the (usually
   tiny) set of dangling values back to the child rows.
@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.joins import join_null_safe
 
 
 @dataclass(frozen=True)
@@ -113,12 +114,13 @@ def validate_table(name: str, df: DataFrame, rules: Rules) -> DataFrame:
 
 
 def split_valid(df: DataFrame, violations: DataFrame, table_name: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` without any violation, and the rows with at least one."""
-    bad = violations.filter(F.col("table_name") == table_name).select("key").distinct()
+    """Rows of ``df`` without any violation, and the rows with at least one.
+
+    Rows without a key share their violations.
+    """
+    bad = violations.filter(F.col("table_name") == table_name).select(F.col("key").alias("_key")).distinct()
     keyed = df.withColumn("_key", _key(df))
-    valid = keyed.join(bad.withColumnRenamed("key", "_key"), "_key", "left_anti").drop("_key")
-    invalid = keyed.join(bad.withColumnRenamed("key", "_key"), "_key", "left_semi").drop("_key")
-    return valid, invalid
+    return tuple(join_null_safe(keyed, bad, ["_key"], how).drop("_key") for how in ("left_anti", "left_semi"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -121,3 +121,13 @@ def test_valid_rows_are_kept_apart_and_counted(spark):
     assert sorted(r.order_id for r in invalid.collect()) == [11, 12]
     counts = {(r.table_name, r.rule): r.violations for r in loading.violation_counts(violations).collect()}
     assert counts == {("shop_orders", "not_null:total_amount"): 1, ("shop_orders", "foreign_key:customer_id"): 1}
+
+
+def test_a_row_without_a_key_is_not_valid(spark):
+    """The rows are made up."""
+    from tallyspark.sources.validation import split_valid
+
+    rows = spark.createDataFrame([(None, 1), (1, 1), (2, 1)], "id long, n int")
+    broken = spark.createDataFrame([("t", None, "not_null:id"), ("t", "2", "check:n"), ("u", "1", "check:n")], "table_name string, key string, rule string")
+    valid, invalid = split_valid(rows, broken, "t")
+    assert [r.id for r in valid.collect()] == [1] and {r.id for r in invalid.collect()} == {None, 2}
