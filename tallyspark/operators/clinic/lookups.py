@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.clinic.star import WHOLE, star
+from tallyspark.operators.clinic.star import WHOLE, Slice, star
+from tallyspark.session import checkpoint_dir
 from tallyspark.sources.clinic import Clinic
 
 
@@ -45,3 +46,36 @@ def dimension_lookups(clinic: Clinic) -> DataFrame:
     for p in parts[1:]:
         out = out.union(p)
     return out.orderBy("dimension", "name", "id")
+
+
+def slice_choices(clinic: Clinic, s: Slice = Slice(start="2025-01-01", end="2025-06-30")) -> DataFrame:
+    """Pick lists of a booking form, limited to what occurs in the slice.
+
+    Clinics are listed per city and doctors per city, clinic and department. A
+    department that has no doctor at a clinic offers all of that clinic's
+    doctors. The star is reduced to its different combinations first.
+    """
+    checkpoint_dir(clinic.appointments.sparkSession)
+    place = ["city_name", "clinic_name", "department_name"]
+    rows = star(clinic, s).select(*place, "doctor_name", "patient_segment", "appointment_channel").distinct().checkpoint()
+
+    def choices(picker: str, value: str, found: DataFrame, keys: list[str]) -> DataFrame:
+        named = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in place]
+        return found.select(F.lit(picker).alias("picker"), *named, F.col(value).alias("value")).distinct()
+
+    doctors = rows.select(*place, "doctor_name")
+    offered = rows.select("city_name", "clinic_name").distinct().withColumn(
+        "department_name", F.explode(rows.agg(F.collect_set("department_name")).scalar())
+    )
+    instead = offered.join(doctors, place, "left_anti").join(doctors.drop("department_name"), ["city_name", "clinic_name"])
+    parts = [
+        choices("department", "department_name", rows, []),
+        choices("segment", "patient_segment", rows, []),
+        choices("channel", "appointment_channel", rows, []),
+        choices("clinic", "clinic_name", rows, ["city_name"]),
+        choices("doctor", "doctor_name", doctors.unionByName(instead), place),
+    ]
+    out = choices("city", "city_name", rows, [])
+    for part in parts:
+        out = out.unionByName(part)
+    return out

@@ -40,6 +40,25 @@ def visit_streaks(clinic: Clinic) -> DataFrame:
     )
 
 
+def _named_patients(clinic: Clinic) -> DataFrame:
+    """Patients with a name, by which bookings find them, and their number of appointments."""
+    name = F.lower(strip_blanks("patient_name"))
+    patients = clinic.patients.select("patient_id", "city_id", name.alias("name")).filter("name != ''")
+    visits = clinic.appointments.select("appointment_id", "patient_id").dropDuplicates(["appointment_id"]).groupBy("patient_id").agg(F.count(F.lit(1)).alias("visits"))
+    return patients.join(visits, "patient_id", "left").withColumn("visits", F.coalesce("visits", F.lit(0)))
+
+
+def possible_duplicate_patients(clinic: Clinic) -> DataFrame:
+    """Names that several patients of a city share, the one that bookings choose, and the appointments under the others."""
+    groups = _named_patients(clinic).groupBy(F.col("name").alias("match_name"), "city_id").agg(
+        F.count(F.lit(1)).alias("patients"), F.max("patient_id").alias("keep_patient_id"), F.sum("visits").alias("appointments"),
+        F.max_by("visits", "patient_id").alias("kept"),
+    )
+    return groups.filter("patients > 1").select(
+        "match_name", "city_id", "patients", "keep_patient_id", "appointments", (F.col("appointments") - F.col("kept")).alias("appointments_elsewhere")
+    )
+
+
 def similar_patients(clinic: Clinic) -> DataFrame:
     """Names in one city that a single typing slip turns into each other, with their patients and appointments.
 
@@ -49,12 +68,7 @@ def similar_patients(clinic: Clinic) -> DataFrame:
     all pairs are found, and few others are compared. Which characters were
     taken, and from where, tells whether one slip is enough.
     """
-    name = F.lower(strip_blanks("patient_name"))
-    patients = clinic.patients.select("patient_id", "city_id", name.alias("name")).filter("name != ''")
-    visits = clinic.appointments.select("appointment_id", "patient_id").dropDuplicates(["appointment_id"]).groupBy("patient_id").agg(F.count(F.lit(1)).alias("visits"))
-    names = patients.join(visits, "patient_id", "left").groupBy("city_id", "name").agg(
-        F.count(F.lit(1)).alias("patients"), F.coalesce(F.sum("visits"), F.lit(0)).alias("appointments")
-    )
+    names = _named_patients(clinic).groupBy("city_id", "name").agg(F.count(F.lit(1)).alias("patients"), F.sum("visits").alias("appointments"))
     # Place 0 takes nothing out. Long names are joined by a hash of what is left.
     places = names.select("city_id", "name", F.explode(F.sequence(F.lit(0), F.char_length("name"))).alias("place"))
     left = F.when(F.col("place") == 0, F.col("name")).otherwise(

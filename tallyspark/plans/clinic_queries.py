@@ -261,3 +261,13 @@ def visit_streaks(spark: SparkSession, location: str) -> DataFrame:
 def similar_patients(spark: SparkSession, location: str) -> DataFrame:
     """See :func:`tallyspark.operators.clinic.patients.similar_patients`."""
     return patients.similar_patients(read_clinic(spark, location))
+
+
+def possible_duplicate_patients(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.patients.possible_duplicate_patients`."""
+    return patients.possible_duplicate_patients(read_clinic(spark, location))
+
+
+def slice_choices(spark: SparkSession, location: str) -> DataFrame:
+    """See :func:`tallyspark.operators.clinic.lookups.slice_choices`."""
+    return lookups.slice_choices(read_clinic(spark, location))
