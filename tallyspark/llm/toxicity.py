@@ -5,14 +5,15 @@ of its opening characters, so unseen forms of a known word are recognised. A
 gated recurrent layer reads each window in both directions, attention pools
 its states, and a document scores as its most toxic window does.
 
-The network is fitted in numpy on a bounded sample of labelled documents. A
-label says that a document is toxic, not where. Training therefore starts from
-the window with the most telling words, and then follows the window that the
-network itself scores highest.
+The network is fitted in numpy, by one task, on a bounded sample of labelled
+documents. A label says that a document is toxic, not where. Training therefore
+starts from the window with the most telling words, and then follows the window
+that the network itself scores highest.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -81,17 +82,17 @@ def _slice_inputs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     begins[heads] = letters[heads]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return starts, np.zeros((0, _INPUTS), np.int32)
+        return starts, np.zeros((0, _INPUTS), np.uint16)
     stops = np.flatnonzero(np.concatenate([letters[:-1] & (~letters[1:] | begins[1:]), letters[-1:]])) + 1
     up, down = hash_powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[folded] * up, out=sums[1:])
-    inputs = np.zeros((len(starts), _INPUTS), np.int32)
+    inputs = np.zeros((len(starts), _INPUTS), np.uint16)
     low, scale = sums[starts], down[starts]
     for column, length in enumerate((None, *_PREFIXES)):
         ends = stops if length is None else np.minimum(starts + length, stops)
         buckets = mixed((sums[ends] - low) * scale + np.uint64(column)) >> np.uint64(64 - _BUCKET_BITS)
-        inputs[:, column] = np.maximum(buckets, np.uint64(1)).astype(np.int32)
+        inputs[:, column] = np.maximum(buckets, np.uint64(1)).astype(np.uint16)
         if length is not None:
             inputs[starts + length > stops, column] = 0
     return starts, inputs
@@ -134,7 +135,7 @@ class Network:
         """The vector of each word."""
         total = np.zeros((*inputs.shape[:-1], _EMBEDDING), np.float32)
         for column in range(_INPUTS):
-            total += np.take(self.weights["embedding"], inputs[..., column] + (column << _BUCKET_BITS), axis=0)
+            total += np.take(self.weights["embedding"], inputs[..., column].astype(np.int32) + (column << _BUCKET_BITS), axis=0)
         return total
 
     def _read(self, way: str, x: np.ndarray, keep: list | None) -> np.ndarray:
@@ -330,6 +331,19 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((ends[cut] + ends[cut + 1]) / 2)
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row, the fitted network's arrays as a numpy archive, from all rows of the sample."""
+    sample = pa.Table.from_batches([b.cast(_SAMPLE) for b in batches], _SAMPLE).sort_by("draw").combine_chunks()
+    texts = sample["text"].chunk(0) if len(sample) else pa.array([], pa.string())
+    network = fit([w.copy() for w in word_inputs(texts)], sample["label"].to_numpy().astype(np.float32))
+    packed = io.BytesIO()
+    np.savez(packed, shift=network.shift, **network.weights)
+    yield pa.RecordBatch.from_arrays([pa.array([packed.getvalue()], pa.binary())], ["network"])
+
+
+_SAMPLE = pa.schema([("draw", pa.int64()), ("label", pa.bool_()), ("text", pa.string())])
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Network:
     """Fit on :data:`SAMPLE_DOCUMENTS` labelled documents at most, chosen by a hash of their ids.
 
@@ -337,7 +351,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Network:
     the places go to toxic documents if there are as many. The sample is drawn
     from the labels alone, so texts of other documents are not moved. Rows
     without a label or text, and texts above :data:`SAMPLE_BYTES` bytes, are
-    not used.
+    not used; of rows that repeat an id, only the one whose text sorts first is.
     """
     known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("label"))
     drawn = known.withColumn("draw", F.xxhash64("doc_id"))
@@ -345,8 +359,12 @@ def train(docs: DataFrame, labels: DataFrame) -> Network:
     clean = drawn.filter("not label").orderBy("draw").limit(SAMPLE_DOCUMENTS - len(toxic)).collect()
     chosen = docs.sparkSession.createDataFrame([tuple(r) for r in toxic + clean], drawn.schema)
     sample = docs.join(F.broadcast(chosen), "doc_id").filter(F.octet_length("text") <= SAMPLE_BYTES)
-    rows = sorted(sample.select("draw", "text", "label").collect())
-    return fit([w.copy() for w in word_inputs(pa.array([r.text for r in rows], pa.string()))], np.array([r.label for r in rows], np.float32))
+    # The sample is bounded, so one task can hold it; the driver only receives the weights.
+    fitted = sample.groupBy("draw", "label").agg(F.min("text").alias("text")).repartition(1).mapInArrow(_fit_sample, "network binary").collect()
+    if not fitted:
+        return fit([], np.empty(0, np.float32))
+    weights = dict(np.load(io.BytesIO(fitted[0].network)))
+    return Network(weights, float(weights.pop("shift")))
 
 
 def score_toxicity(docs: DataFrame, network: Network, text_col: str = "text") -> DataFrame:
