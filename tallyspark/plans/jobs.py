@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tallyspark.operators import books
 from tallyspark.operators.clinic import intake, metrics as m, risk, signals
 from tallyspark.operators.clinic.star import WHOLE, Slice, star
-from tallyspark.operators.shop import reports
+from tallyspark.operators.shop import reports, upkeep
 from tallyspark.sources import loading, schemas
 from tallyspark.sources.clinic import Clinic, parse_patients, read_clinic
-from tallyspark.sources.shop import Shop
+from tallyspark.sources.shop import Shop, read_shop
 from tallyspark.sources.store import TableStore
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.validation import broken_row_rules
@@ -127,6 +127,43 @@ def shop_nightly_reports(spark: SparkSession, location: str, store: TableStore)
     return _summary(spark, write_all(spark, store, {name: getattr(reports, name)(shop) for name in SHOP_REPORTS}))
 
 
+# --- shop upkeep -----------------------------------------------------------------------
+
+
+def dispatch_open_orders(spark: SparkSession, location: str, store: TableStore) -> DataFrame:
+    """Give the stock on hand to open orders, oldest first; one row per open order.
+
+    Writes the units reserved for each order line (``reserved_lines``) and what
+    is left of each product (``stock_left``). Orders that cannot go out
+    complete keep what they took.
+    """
+    shop = read_shop(spark, location)
+    store.overwrite(spark, "reserved_lines", upkeep.reserved_lines(shop))
+    lines = store.read_stored(spark, "reserved_lines")
+    store.overwrite(spark, "stock_left", upkeep.stock_left(shop.products, lines))
+    return upkeep.dispatch_verdicts(shop, lines)
+
+
+def merge_customer_accounts(spark: SparkSession, location: str, store: TableStore) -> DataFrame:
+    """Merge customers registered under one email; one row per account.
+
+    Writes the customers kept, all orders and all sessions under the ids kept,
+    and which id went into which (``merged_ids``). The written tables can be
+    merged again, which changes nothing.
+    """
+    customers, orders, sessions = (read_table(spark, location, name) for name in ("customers", "shop_orders", "user_sessions"))
+    store.overwrite(spark, "account_ids", upkeep.account_ids(customers))
+    ids = store.read_stored(spark, "account_ids")
+    merged = ids.filter("customer_id != kept_id")
+    write_all(spark, store, {
+        "merged_ids": merged,
+        "customers": customers.join(merged, "customer_id", "left_anti"),
+        "shop_orders": upkeep.under_kept_ids(orders, merged),
+        "user_sessions": upkeep.under_kept_ids(sessions, merged),
+    })
+    return upkeep.account_totals(customers, ids, store.read_stored(spark, "shop_orders"), store.read_stored(spark, "user_sessions"))
+
+
 # --- reading log ------------------------------------------------------------------------
 
 
