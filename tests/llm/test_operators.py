@@ -6,6 +6,7 @@ import base64
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from brute import CONTROL, archive, chats, contamination, copies, near_duplicates, targets
 from pyspark.sql import functions as F
@@ -152,6 +153,16 @@ def test_segments_that_lack_one_are_incomplete():
         assert not warc.assemble(segments[:lost] + segments[lost + 1 :])["complete"]
 
 
+def test_packed_seeds_are_read_back():
+    draw = np.random.default_rng(5)
+    for docs in (1, 40):
+        counts = draw.integers(1, 30, docs)
+        doc, seed = np.repeat(draw.integers(-(1 << 62), 1 << 62, docs), counts), draw.integers(0, 1 << 63, counts.sum(), dtype=np.uint64)
+        place = draw.integers(-(1 << 31), (1 << 31) - 1, counts.sum()).astype(np.int32)
+        back = passages.unpacked_block(passages.packed_block(seed, doc, place))
+        assert all(np.array_equal(a, b) for a, b in zip(back, (seed & np.uint64((1 << 48) - 1), doc, place)))
+
+
 def test_passages_find_shared_runs_and_leave_the_rest(docs, empty):
     found = [(r.doc_id, r.other_id, r.end - r.start) for r in passages.repeated_passages(docs).collect()]
     linked = {x for d, o, _ in found for x in (d, o)}
