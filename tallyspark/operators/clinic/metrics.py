@@ -481,21 +481,41 @@ def double_booked_slots(clinic: Clinic) -> DataFrame:
     )
 
 
+#: Appointments whose patients are told apart in one task of the cube.
+CUBE_ROWS_PER_TASK = 100_000
+
+
 def kpi_cube(clinic: Clinic, s: Slice = WHOLE) -> DataFrame:
     """Key figures for every city, department and month, each alone, combined and in total; NULL stands for all.
 
-    The star is read once and reduced to one row per patient and finest level,
-    so the eight levels are made from these rows, not from the appointments.
+    The star is read once and reduced to one row per patient and finest level.
+    Each of these rows notes at which of the eight levels it is the patient's
+    first, so that distinct patients add up like the other measures. The cube is
+    then made from one row per finest level, however many patients there are.
     """
     levels = ["city_name", "department_name", "month"]
     visits = grouped(star(clinic, s), ["city_name", "department_name", month_of().alias("month"), "patient_id"])
-    totals = visits.cube(*levels).agg(
+    # The number of tasks follows the rows, so that what one of them sorts does not grow with the tables.
+    visits = visits.repartition(max(8, clinic.appointments.count() // CUBE_ROWS_PER_TASK), "patient_id")
+    # Numbered as in grouping_id(): a bit is set for each column that is summed over. In these orders three sorts do for all.
+    orders = {0b111: (0, 1, 2, 0), 0b011: (0, 1, 2, 1), 0b001: (0, 1, 2, 2), 0b101: (1, 2, 0, 1), 0b100: (1, 2, 0, 2),
+              0b110: (2, 0, 1, 1), 0b010: (2, 0, 1, 2)}
+    firsts = {0: F.lit(1)}
+    for level, (*order, kept) in orders.items():
+        names = [levels[i] for i in order]
+        place = F.row_number().over(Window.partitionBy("patient_id", *names[:kept]).orderBy(*names[kept:]))
+        firsts[level] = F.when(place == 1, 1).otherwise(0)
+    new = [f"_new_{level}" for level in range(8)]
+    sums = [
         F.sum("appointments").alias("appointments"),
-        F.count_distinct("patient_id").alias("patients"),
         F.sum("completed").alias("completed"),
         exact_sum(F.col("revenue")).alias("revenue"),
         F.sum("_no_shows").alias("_no_shows"),
         exact_sum(F.col("_wait")).alias("_wait"),
-    )
+        *[F.sum(n).alias(n) for n in new],
+    ]
+    finest = visits.select("*", *[firsts[level].alias(n) for level, n in enumerate(new)]).groupBy(*levels).agg(*sums)
+    totals = finest.cube(*levels).agg(F.grouping_id().alias("_level"), *sums)
+    patients = F.element_at(F.array(*new), (F.col("_level") + 1).cast("int"))
     rates = (no_show_rate().alias("no_show_rate"), completion_rate().alias("completion_rate"), avg_wait().alias("avg_wait"))
-    return totals.filter("appointments > 0").select(*levels, "appointments", "patients", "completed", "revenue", *rates)
+    return totals.filter("appointments > 0").select(*levels, "appointments", patients.alias("patients"), "completed", "revenue", *rates)

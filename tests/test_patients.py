@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 from tallyspark.operators.clinic import metrics, patients
+from tallyspark.operators.clinic.star import star
 from tallyspark.sources.clinic import Clinic, read_clinic
 
 
@@ -67,3 +68,16 @@ def test_cube_reads_the_appointments_once_and_holds_the_single_reports(spark, sf
     total = next(r for r in rows if not (r.city_name or r.department_name or r.month))
     for level in ("city_name", "department_name", "month"):
         assert sum(r.appointments for r in rows if r[level] and sum(x is not None for x in r[:3]) == 1) == total.appointments
+
+
+def test_cube_counts_patients_once_per_level_without_multiplying_them(spark, sf0001):
+    clinic = read_clinic(spark, sf0001)
+    cube = metrics.kpi_cube(clinic)
+    # Levels are expanded from rows per city, department and month, which no longer name a patient.
+    expand = next(line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line)
+    assert "patient_id" not in expand
+    seen = {}
+    for r in star(clinic).selectExpr("city_name", "department_name", "date_format(appointment_date, 'yyyy-MM')", "patient_id").collect():
+        for mask in range(8):
+            seen.setdefault(tuple(v if mask >> i & 1 else None for i, v in enumerate(r[:3])), set()).add(r.patient_id)
+    assert {tuple(r[:3]): r.patients for r in cube.collect()} == {k: len(v) for k, v in seen.items()}
