@@ -50,6 +50,14 @@ def write_all(spark: SparkSession, store: TableStore, tables: dict[str, DataFram
 # --- clinic dashboard -----------------------------------------------------------
 
 
+#: Star columns that the dashboard's tables are computed from.
+DASHBOARD_COLUMNS = (
+    "appointment_id", "appointment_date", "appointment_hour", "day_of_week", "appointment_status", "patient_type",
+    "consultation_fee", "wait_time_minutes", "satisfaction_score", "patient_id", "doctor_name", "seniority_level",
+    "clinic_name", "department_name", "city_name",
+)
+
+
 def clinic_dashboard_refresh(
     spark: SparkSession, location: str, store: TableStore, s: Slice = WHOLE, today: dt.date | str = "2026-01-01"
 ) -> DataFrame:
@@ -62,12 +70,13 @@ def write_dashboard(
 ) -> DataFrame:
     """Write every dashboard table of ``clinic``; one summary row per table.
 
-    The slice's star rows are written once and every metric is computed from
-    that copy; warnings are then derived from the metrics as written. An empty
+    The slice's star rows are written once, with the columns that the metrics
+    need, and every metric is computed from that copy; warnings are then derived from the metrics as written. An empty
     slice writes nothing and returns no rows.
     """
-    store.overwrite(spark, "dashboard_star", star(clinic, s))
-    rows = store.read(spark, "dashboard_star", star(clinic, s).schema)
+    visits = star(clinic, s).select(*DASHBOARD_COLUMNS)
+    store.overwrite(spark, "dashboard_star", visits)
+    rows = store.read(spark, "dashboard_star", visits.schema)
     if rows.limit(1).count() == 0:
         return _summary(spark, {})
     doctors = m.doctor_metrics_of(rows)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.clinic import metrics
-from tallyspark.operators.clinic.star import Slice
+from tallyspark.operators.clinic.star import Slice, star
 from tallyspark.operators.shop import reports
 from tallyspark.plans import jobs
 from tallyspark.plans.intake_queries import DEFAULT_NOW
@@ -30,6 +30,15 @@ def test_dashboard_tables_match_single_queries(spark, sf001, scratch_dir):
     assert sorted(stored.collect()) == sorted(metrics.city_metrics(clinic).collect())
 
 
+def test_dashboard_stores_only_what_its_tables_need(spark, sf0001, scratch_dir):
+    """Columns that no report reads are neither shuffled nor written with every appointment."""
+    store = TableStore(os.path.join(scratch_dir, "tables"))
+    assert jobs.clinic_dashboard_refresh(spark, sf0001, store).count() == 16
+    rows = store.read_stored(spark, "dashboard_star")
+    assert rows.columns == list(jobs.DASHBOARD_COLUMNS)
+    assert rows.count() == star(read_clinic(spark, sf0001)).count()
+
+
 def test_dashboard_on_an_empty_slice_writes_nothing(spark, sf001, scratch_dir):
     store = TableStore(os.path.join(scratch_dir, "tables"))
     out = jobs.clinic_dashboard_refresh(spark, sf001, store, Slice(city="No Such City"))
