@@ -231,6 +231,44 @@ def test_passages_with_changed_words_are_found(spark, changed):
     assert len({d for d, _, _, o, _, _ in found if d == o + 1}) >= 49
 
 
+def test_every_document_that_holds_a_shared_passage_has_a_row(spark, scratch_dir):
+    """The texts are made up: three share a passage, one shares nothing."""
+    passage = prose(250, 60)
+    texts = [prose(251, 30) + passage, passage + prose(252, 40), prose(253, 90), prose(254, 5) + passage]
+    spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = passages.shared_passages(spark, scratch_dir).collect()
+    assert {(r.doc_id, r.start, r.end) for r in found} == {(0, 30, 90), (1, 0, 60), (3, 5, 65)}
+    assert {(r.doc_id, r.other_id) for r in found} == {(r.other_id, r.doc_id) for r in found}
+
+
+def test_verbatim_runs_are_what_alignment_finds():
+    """The texts are made up: a shared run alone, one that goes on after a left-out word, one with a changed word, and none."""
+    words = np.random.default_rng(6).integers(-(1 << 31), 1 << 31, (9, 120)).astype(np.int32)
+    run = words[8, :70]
+    pairs = [
+        (np.concatenate([words[0], run, words[1]]), np.concatenate([words[2, :40], run, words[3]]), 130, 50),
+        (np.concatenate([words[0], run, words[1]]), np.concatenate([run, words[1, 1:]]), 120, 0),
+        (np.concatenate([run, words[4]]), np.concatenate([run[:30], words[5, :1], run[31:]]), 0, 0),
+        (words[6], words[7], 0, 0),
+    ]
+    x, y = ((np.concatenate(t), np.cumsum([0, *map(len, t)])) for t in zip(*[p[:2] for p in pairs]))
+    own, a, b, n = passages.verbatim_runs(x, y, np.array([p[2] for p in pairs]), np.array([p[3] for p in pairs]))
+    assert [c.tolist() for c in (own, a, b, n)] == [[0], [120], [40], [70]]
+    assert passages.align(*pairs[0][:2], np.array([130]), np.array([50]), np.array([50])) == [(120, 190, 40, 110, 1.0)]
+
+
+def test_matches_travel_once_per_group_of_documents():
+    """However many documents share seeds, a hash range gives one row per group of them."""
+    seed = np.arange(40, dtype=np.uint64)
+    first = passages.FirstPlaces(3)
+    first.match([(seed, np.zeros(40, np.int64), np.arange(40, dtype=np.int32))])
+    docs = np.repeat(np.arange(1, 101), 40)
+    found = first.match([(np.tile(seed, 100), docs, np.tile(np.arange(40, dtype=np.int32), 100))])
+    assert found.num_rows == 3
+    columns = [np.concatenate(c) for c in zip(*(passages.unpacked_matches(m.as_py()) for m in found.column("matches")))]
+    assert sorted(columns[0].tolist()) == docs.tolist() and not columns[1].any() and not columns[2].any()
+
+
 def test_corpus_totals_hold_the_whole_load(spark, scratch_dir):
     """The vocabulary is made up: every byte is a token."""
     with open(f"{scratch_dir}/bytes", "w") as file:
